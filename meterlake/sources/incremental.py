@@ -1,0 +1,53 @@
+"""Incremental trip ingestion: load only raw files that bronze does not hold yet.
+
+The bronze table itself records what was loaded: its ``source_file``
+column names every file whose rows were committed. A run lists the raw
+folder, drops names already present and appends the rest in one write.
+A run stopped before its commit leaves no rows, and a committed file is
+never loaded again, so reruns and restarts neither lose nor repeat rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterlake.operators.audit import RunStamp, audit_stamp
+from meterlake.sources.lake import Lake
+from meterlake.schema import BRONZE_TRIPS
+
+
+def raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path, file_name`` of each Parquet file in ``folder``, from the scan's metadata."""
+    scan = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
+    return scan.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    ).distinct()
+
+
+def loaded_files(lake: Lake, table: tuple[str, str] = BRONZE_TRIPS) -> DataFrame:
+    """Names of files whose rows the table already holds (empty when it does not exist)."""
+    if not lake.exists(*table):
+        return lake.spark.createDataFrame([], "file_name string")
+    return lake.read(*table).select(F.col("source_file").alias("file_name")).distinct()
+
+
+def new_file_paths(spark: SparkSession, lake: Lake, folder: str) -> list[str]:
+    """Paths of raw files not yet loaded; one entry per file, not per row."""
+    pending = raw_files(spark, folder).join(loaded_files(lake), "file_name", "left_anti")
+    return sorted(r.file_path for r in pending.select("file_path").collect())
+
+
+def ingest_new_files(
+    spark: SparkSession,
+    lake: Lake,
+    folder: str,
+    stamp: RunStamp | None = None,
+) -> int:
+    """Append the rows of every not-yet-loaded file to bronze trips; returns rows added."""
+    paths = new_file_paths(spark, lake, folder)
+    if not paths:
+        return 0
+    batch = audit_stamp(spark.read.parquet(*paths), stamp)
+    return lake.append(batch, *BRONZE_TRIPS)
