@@ -408,3 +408,27 @@ def stage_gauge_latest_stream(spark: SparkSession, source_dir: str, work_root: s
     return gauge_stream.maintain_gauge_latest(
         spark, source_dir, tables.stage_metrics().schema, sink, checkpoint, file_glob="stage_metrics.parquet"
     )
+
+
+# --- stored layers ------------------------------------------------------------
+
+
+def quarantine_store(
+    spark: SparkSession,
+    source_dir: str,
+    lake_root: str | None = None,
+    mode: str = "overwrite",
+    strict: bool = False,
+    ingested_at: datetime | None = None,
+    batch_id: str | None = None,
+) -> DataFrame:
+    """Store the rejected trips (stamped, with reason) as the quarantine table and return it.
+
+    The table is written on every run, also when nothing is rejected.
+    """
+    from meterlake.schema import QUARANTINE_TRIPS
+
+    lake = _lake(spark, lake_root, "quarantine")
+    stamped = audit_stamp(SourceTables(spark, source_dir).trips(), _stamp(ingested_at, batch_id))
+    lake.write(quality.quarantine_rows(stamped, strict=strict), *QUARANTINE_TRIPS, mode=mode)
+    return lake.read(*QUARANTINE_TRIPS)

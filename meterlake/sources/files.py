@@ -27,11 +27,14 @@ def scan_zone_csv(spark: SparkSession, path: str, infer: bool = True) -> DataFra
 
     Types are inferred by default (the id reads as int); ``infer=False``
     applies the known lookup schema instead, which saves a pass over the
-    file. Spaces and non-ASCII letters are kept exactly; an empty field is null.
+    file. Quoting follows RFC 4180 (a quote inside a quoted field is
+    doubled). Spaces and non-ASCII letters are kept exactly; an empty field is null.
     """
     reader = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
+        .option("quote", '"')
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("multiLine", True)
