@@ -267,6 +267,7 @@ def gold_validation(spark: SparkSession, lake: Lake) -> DataFrame:
 def publish_marts(spark: SparkSession, lake: Lake, target: JdbcTarget) -> DataFrame:
     """Replace each serving table by its stored mart; skip absent or empty marts.
 
+    A stored mart is an aggregate, so counting it first is cheap.
     Status per mart: published (with its rows), skipped_missing,
     skipped_empty (serving table untouched) or failed; a failure does not
     stop the next mart.
@@ -278,12 +279,12 @@ def publish_marts(spark: SparkSession, lake: Lake, target: JdbcTarget) -> DataFr
                 results.append((table, "skipped_missing", 0))
                 continue
             mart = lake.read("gold", folder)
-            if mart.isEmpty():
+            rows = mart.count()
+            if rows == 0:
                 results.append((table, "skipped_empty", 0))
                 continue
-            obs = Observation(f"publish_{table}")
-            write_mart(mart.observe(obs, F.count(F.lit(1)).alias("rows")), target, table)
-            results.append((table, "published", int(obs.get.get("rows", 0))))
+            write_mart(mart, target, table)
+            results.append((table, "published", rows))
         except Exception:
             log.exception("publishing %s failed", table)
             results.append((table, "failed", 0))
