@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.labels import band
+from meterlake.operators.quantiles import IN_MEMORY_MAX, exact_quantiles
 
 # --- stage gauges -----------------------------------------------------------
 
@@ -194,35 +195,40 @@ def latency_quantiles(
     slide_s: int = 15,
     exact: bool = True,
     accuracy: int = 10_000,
+    in_memory_max: int = IN_MEMORY_MAX,
 ) -> DataFrame:
     """Median and 95th-percentile duration per sliding window, over non-null durations.
 
     ``exact`` interpolates linearly at position ``1 + q (n - 1)`` of the
-    sorted durations (Spark's ``percentile``; the reducer holds the window's
-    distinct durations). Otherwise ``percentile_approx`` returns a duration of
-    the window whose rank is within ``n / accuracy`` of ``q n``, from a
-    sketch of bounded size that merges map-side.
+    sorted durations (see :func:`meterlake.operators.quantiles.exact_quantiles`,
+    which keeps a window in one reducer only when its size is checked to be
+    small and otherwise selects the order statistics by distributed histogram
+    narrowing). Otherwise ``percentile_approx`` returns a duration of the
+    window whose rank is within ``n / accuracy`` of ``q n``, from a sketch of
+    bounded size that merges map-side.
     """
     timed = unique_requests(requests).where(F.col("duration_seconds").isNotNull())
-    qs = F.array(*[F.lit(q) for q in QUANTILES])
+    windowed = with_window(timed, size_s, slide_s).select(*_window_bounds(), "duration_seconds")
     if exact:
-        estimate = F.percentile(F.col("duration_seconds"), qs)
+        grouped = exact_quantiles(
+            windowed, ["window_start", "window_end"], "duration_seconds", QUANTILES, in_memory_max
+        )
+        grouped = grouped.withColumnRenamed("n", "requests")
     else:
-        estimate = F.percentile_approx(F.col("duration_seconds"), qs, accuracy)
-    grouped = (
-        with_window(timed, size_s, slide_s)
-        .groupBy("window")
-        .agg(F.count(F.lit(1)).alias("requests"), estimate.alias("q"))
-    )
+        qs = F.array(*[F.lit(q) for q in QUANTILES])
+        grouped = windowed.groupBy("window_start", "window_end").agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.percentile_approx(F.col("duration_seconds"), qs, accuracy).alias("q"),
+        )
     return grouped.select(
-        *_window_bounds(),
+        "window_start",
+        "window_end",
         "requests",
         F.col("q")[0].cast("double").alias("p50_seconds"),
         F.col("q")[1].cast("double").alias("p95_seconds"),
     )
 
 
-
 def sustained_latency_breach(
     quantiles: DataFrame,
     limit_s: float = 2.0,

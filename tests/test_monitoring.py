@@ -149,10 +149,12 @@ def timed_groups(rows):
     return {k[0]: [r[5] for r in v] for k, v in brute(timed, 300, 15, lambda r: ()).items()}
 
 
-def test_exact_quantiles_match_brute_force(spark):
+@pytest.mark.parametrize("in_memory_max", [200_000, 25])
+def test_exact_quantiles_match_brute_force(spark, in_memory_max):
     rows = request_log()
     groups = timed_groups(rows)
-    out = mon.latency_quantiles(spark.createDataFrame(rows, REQUESTS), exact=True).collect()
+    df = spark.createDataFrame(rows, REQUESTS)
+    out = mon.latency_quantiles(df, exact=True, in_memory_max=in_memory_max).collect()
     assert len(out) == len(groups)
     for r in out:
         values = groups[r.window_start.replace(tzinfo=UTC).timestamp()]
