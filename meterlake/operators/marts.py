@@ -110,3 +110,78 @@ def dq_summary(invalid_daily: DataFrame, valid_daily: DataFrame) -> DataFrame:
     """
     joined = invalid_daily.join(valid_daily, on="dq_date", how="full_outer")
     return joined.select("dq_date", REASON, "invalid_records", "valid_records")
+
+
+# --- one pass over silver for every mart -----------------------------------
+
+ROLLUP_KEYS = ("pickup_date", "pickup_hour", "pickup_borough", "pickup_zone", "dropoff_zone")
+
+
+def trip_rollup(silver: DataFrame) -> DataFrame:
+    """Counts and sums of silver trips at the finest grain the marts share.
+
+    Every mart measure is a count, a sum or a mean (a sum over a count of
+    non-null values), so each mart is a re-aggregation of this table, and
+    silver is scanned once for all of them. The rollup holds at most one row
+    per date, hour, borough and zone pair, far fewer than the trips at scale.
+    """
+    return silver.groupBy(*ROLLUP_KEYS).agg(
+        _rows().alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("passenger_count").cast("bigint").alias("passengers"),
+        F.sum("fare_amount").alias("fare_sum"),
+        F.count("fare_amount").alias("fare_n"),
+        F.sum("trip_distance").alias("distance_sum"),
+        F.count("trip_distance").alias("distance_n"),
+        F.sum("trip_duration_minutes").alias("duration_sum"),
+        F.count("trip_duration_minutes").alias("duration_n"),
+    )
+
+
+def _mean(total: str, count: str) -> Column:
+    return F.when(F.sum(count) > 0, F.sum(total) / F.sum(count))
+
+
+def daily_revenue_from_rollup(rollup: DataFrame) -> DataFrame:
+    """:func:`daily_revenue_by_zone` from :func:`trip_rollup`, unordered."""
+    return (
+        rollup.where(F.col("pickup_zone").isNotNull())
+        .groupBy("pickup_date", "pickup_borough", "pickup_zone")
+        .agg(
+            F.sum("trips").alias("total_trips"),
+            F.sum("revenue").alias("total_revenue"),
+            F.sum("passengers").cast("bigint").alias("total_passengers"),
+            _mean("fare_sum", "fare_n").alias("avg_fare"),
+        )
+    )
+
+
+def hourly_from_rollup(rollup: DataFrame) -> DataFrame:
+    """:func:`hourly_performance` from :func:`trip_rollup`, unordered."""
+    grouped = rollup.groupBy("pickup_hour").agg(
+        F.sum("trips").alias("total_trips"),
+        _mean("duration_sum", "duration_n").alias("avg_duration_minutes"),
+        _mean("distance_sum", "distance_n").alias("avg_distance_miles"),
+    )
+    return grouped.withColumn(
+        "avg_speed_mph",
+        guarded_ratio(F.col("avg_distance_miles"), F.col("avg_duration_minutes") / F.lit(60.0)),
+    )
+
+
+def routes_from_rollup(rollup: DataFrame) -> DataFrame:
+    """:func:`route_summary` from :func:`trip_rollup`, unordered."""
+    return (
+        rollup.where(F.col("pickup_zone").isNotNull() & F.col("dropoff_zone").isNotNull())
+        .groupBy("pickup_zone", "dropoff_zone")
+        .agg(
+            F.sum("trips").alias("total_trips"),
+            _mean("distance_sum", "distance_n").alias("avg_distance"),
+            _mean("fare_sum", "fare_n").alias("avg_fare"),
+        )
+    )
+
+
+def valid_daily_from_rollup(rollup: DataFrame) -> DataFrame:
+    """:func:`dq_valid_daily` from :func:`trip_rollup`."""
+    return rollup.groupBy(F.col("pickup_date").alias("dq_date")).agg(F.sum("trips").alias("valid_records"))

@@ -19,6 +19,7 @@ from meterlake.operators import marts, quality, reports
 from meterlake.operators.audit import RunStamp, audit_stamp
 from meterlake.operators.enrich import silver_trips
 from meterlake.plans.metrics import push_gauges
+from meterlake.session import shared_dir
 from meterlake.schema import (
     BRONZE_TRIPS,
     BRONZE_ZONES,
@@ -144,12 +145,19 @@ def silver_stage(
 
 
 def build_marts(silver: DataFrame, quarantine: DataFrame) -> dict[tuple[str, str], DataFrame]:
-    """The four gold marts, unordered, keyed by their lake location."""
+    """The four gold marts, unordered, keyed by their lake location.
+
+    Silver is scanned once into :func:`meterlake.operators.marts.trip_rollup`,
+    which is checkpointed to the shared folder (cutting lineage, and
+    surviving lost executors) and re-aggregated into each mart.
+    """
+    shared_dir(silver.sparkSession)
+    rollup = marts.trip_rollup(silver).checkpoint()
     return {
-        GOLD_DAILY_REVENUE: marts.daily_revenue_by_zone(silver, ordered=False),
-        GOLD_HOURLY: marts.hourly_performance(silver, ordered=False),
-        GOLD_ROUTES: marts.route_summary(silver, ordered=False),
-        GOLD_DQ_SUMMARY: marts.dq_summary(marts.dq_invalid_daily(quarantine), marts.dq_valid_daily(silver)),
+        GOLD_DAILY_REVENUE: marts.daily_revenue_from_rollup(rollup),
+        GOLD_HOURLY: marts.hourly_from_rollup(rollup),
+        GOLD_ROUTES: marts.routes_from_rollup(rollup),
+        GOLD_DQ_SUMMARY: marts.dq_summary(marts.dq_invalid_daily(quarantine), marts.valid_daily_from_rollup(rollup)),
     }
 
 

@@ -35,6 +35,9 @@ class SourceTables:
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
+    def file_name(self, name: str) -> str:
+        return self.path(name).rsplit("/", 1)[-1]
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
@@ -125,12 +128,27 @@ def zone_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     return enrich.zone_enrich(enrich.canonical_rename(tables.trips()), tables.zones())
 
 
+def _stamped_trips(tables: SourceTables, stamp: RunStamp, lineage: bool) -> DataFrame:
+    """Raw trips with audit columns; per-row file names only when ``lineage`` is kept.
+
+    Jobs that only aggregate never read the scan's file metadata: the file
+    name is then the table's own, a literal that Catalyst prunes away.
+    """
+    source = None if lineage else tables.file_name("taxi_trips")
+    return audit_stamp(tables.trips(), stamp, source_file=source)
+
+
 def silver_frame(
-    spark: SparkSession, source_dir: str, ingested_at: datetime | None = None, batch_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    ingested_at: datetime | None = None,
+    batch_id: str | None = None,
+    lineage: bool = False,
 ) -> DataFrame:
     """The silver rows computed from the source tables, not stored."""
     tables = SourceTables(spark, source_dir)
-    return enrich.silver_from_raw(tables.trips(), tables.zones(), _stamp(ingested_at, batch_id))
+    stamped = _stamped_trips(tables, _stamp(ingested_at, batch_id), lineage)
+    return enrich.silver_trips(stamped, tables.zones())
 
 
 def silver_trips(
@@ -142,7 +160,7 @@ def silver_trips(
 ) -> DataFrame:
     """Store the silver table (replacing any previous one) and return its rows."""
     lake = _lake(spark, lake_root, "silver")
-    lake.overwrite(silver_frame(spark, source_dir, ingested_at, batch_id), *SILVER_TRIPS)
+    lake.overwrite(silver_frame(spark, source_dir, ingested_at, batch_id, lineage=True), *SILVER_TRIPS)
     return lake.read(*SILVER_TRIPS)
 
 
@@ -185,7 +203,7 @@ def dq_valid_daily(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, source_dir: str, ingested_at: datetime | None) -> DataFrame:
-    stamped = audit_stamp(SourceTables(spark, source_dir).trips(), _stamp(ingested_at, None))
+    stamped = _stamped_trips(SourceTables(spark, source_dir), _stamp(ingested_at, None), lineage=False)
     return quality.rejected_rows(stamped)
 
 

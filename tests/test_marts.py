@@ -136,3 +136,20 @@ def test_dq_summary_dates_meet_and_stay_apart(spark):
         (date(2024, 1, 16), None, None, 7),
         (None, "x", 1, None),
     ]
+
+
+def test_marts_from_one_rollup_equal_the_direct_marts(spark):
+    from tests.conftest import data_dir
+    from tests.frames import assert_same_rows, spark_rows
+    from meterlake.queries import silver_frame
+
+    silver = silver_frame(spark, data_dir("odd"))
+    rollup = marts.trip_rollup(silver)
+    pairs = [
+        (marts.daily_revenue_from_rollup(rollup), marts.daily_revenue_by_zone(silver, ordered=False)),
+        (marts.hourly_from_rollup(rollup), marts.hourly_performance(silver, ordered=False)),
+        (marts.routes_from_rollup(rollup), marts.route_summary(silver, ordered=False)),
+        (marts.valid_daily_from_rollup(rollup), marts.dq_valid_daily(silver)),
+    ]
+    for got, want in pairs:
+        assert_same_rows(spark_rows(got), spark_rows(want), rel=1e-12)
