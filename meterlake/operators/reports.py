@@ -199,16 +199,21 @@ def locations_page(routes: DataFrame, k: int = 10) -> DataFrame:
 
 
 def overview_page(kpis: DataFrame, trend: DataFrame) -> DataFrame:
-    """Trend rows each carrying the four headline figures; one headline row if no trend."""
+    """Trend rows each carrying the four headline figures; one headline row if no trend.
+
+    The headline row is attached as one scalar subquery. The trend is empty
+    exactly when the headline trip total is 0 (every zone-day has a trip),
+    so no extra pass over the trend is needed to decide it.
+    """
     kpi_cols = {
         "kpi_total_trips": "total_trips",
         "kpi_total_revenue": "total_revenue",
         "kpi_average_fare": "average_fare",
         "kpi_average_duration_minutes": "average_duration_minutes",
     }
-    scalars = {name: kpis.select(src).scalar() for name, src in kpi_cols.items()}
-    rows = trend.select("pickup_date", "total_revenue", "total_trips", *[c.alias(n) for n, c in scalars.items()])
-    headline_only = kpis.where(~trend.exists()).select(
+    headline = kpis.select(F.struct(*[F.col(src).alias(name) for name, src in kpi_cols.items()])).scalar()
+    rows = trend.select("pickup_date", "total_revenue", "total_trips", *[headline[n].alias(n) for n in kpi_cols])
+    headline_only = kpis.where(F.col("total_trips") == 0).select(
         F.lit(None).cast("date").alias("pickup_date"),
         F.lit(None).cast("double").alias("total_revenue"),
         F.lit(None).cast("bigint").alias("total_trips"),

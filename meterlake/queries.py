@@ -19,7 +19,7 @@ from meterlake.operators import enrich, marts, monitoring, quality, reports
 from meterlake.operators.audit import RunStamp, audit_stamp
 from meterlake.operators.serving import serving_type_cast as _serving_type_cast
 from meterlake.schema import GOLD_DAILY_REVENUE, GOLD_DQ_SUMMARY, GOLD_HOURLY, GOLD_ROUTES, SILVER_TRIPS
-from meterlake.session import run_dir
+from meterlake.session import run_dir, shared_dir
 from meterlake.sources.lake import Lake
 from meterlake.streaming import gauges as gauge_stream
 from meterlake.streaming import requests as request_stream
@@ -238,16 +238,25 @@ def dq_health(spark: SparkSession, source_dir: str, ingested_at: datetime | None
 # --- reports and pages --------------------------------------------------------
 
 
-def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.daily_revenue_by_zone(silver_frame(spark, source_dir), ordered=False)
+def _materialized(df: DataFrame) -> DataFrame:
+    """A small mart used more than once, checkpointed to the shared folder (lineage cut)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
-def _hourly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.hourly_performance(silver_frame(spark, source_dir), ordered=False)
+def _daily(spark: SparkSession, source_dir: str, reused: bool = False) -> DataFrame:
+    mart = marts.daily_revenue_by_zone(silver_frame(spark, source_dir), ordered=False)
+    return _materialized(mart) if reused else mart
+
 
+def _hourly(spark: SparkSession, source_dir: str, reused: bool = False) -> DataFrame:
+    mart = marts.hourly_performance(silver_frame(spark, source_dir), ordered=False)
+    return _materialized(mart) if reused else mart
 
-def _routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.route_summary(silver_frame(spark, source_dir), ordered=False)
+
+def _routes(spark: SparkSession, source_dir: str, reused: bool = False) -> DataFrame:
+    mart = marts.route_summary(silver_frame(spark, source_dir), ordered=False)
+    return _materialized(mart) if reused else mart
 
 
 def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -307,18 +316,18 @@ def peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demand_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every hour's demand with clock label and peak flag."""
-    return reports.demand_page(reports.hourly_demand(_hourly(spark, source_dir)))
+    return reports.demand_page(reports.hourly_demand(_hourly(spark, source_dir, reused=True)))
 
 
 def locations_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top routes and top pickup zones, ranked, in one result."""
-    return reports.locations_page(_routes(spark, source_dir))
+    return reports.locations_page(_routes(spark, source_dir, reused=True))
 
 
 def overview_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures beside the per zone-day revenue trend."""
-    daily = _daily(spark, source_dir)
-    kpis = reports.overview_kpis(daily, _hourly(spark, source_dir))
+    daily = _daily(spark, source_dir, reused=True)
+    kpis = _materialized(reports.overview_kpis(daily, _hourly(spark, source_dir)))
     return reports.overview_page(kpis, reports.daily_trend(daily))
 
 
