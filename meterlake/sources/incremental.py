@@ -2,13 +2,16 @@
 
 The bronze table itself records what was loaded: its ``source_file``
 column names every file whose rows were committed. A run lists the raw
-folder, drops names already present and appends the rest in one write.
+folder (file names only, as any scan does), drops names already present and
+appends the rest in one write.
 A run stopped before its commit leaves no rows, and a committed file is
 never loaded again, so reruns and restarts neither lose nor repeat rows.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,26 +20,39 @@ from meterlake.sources.lake import Lake
 from meterlake.schema import BRONZE_TRIPS
 
 
-def raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path, file_name`` of each Parquet file in ``folder``, from the scan's metadata."""
-    scan = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
-    return scan.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
-    ).distinct()
+def file_name_of(path: str) -> str:
+    """Last segment of a file URI, as the file system names it (percent escapes undone)."""
+    return unquote(path.rstrip("/").rsplit("/", 1)[-1])
+
+
+def raw_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """File name -> path of each Parquet file in ``folder``.
+
+    This is the file listing Spark makes for any scan (``inputFiles``); no
+    file is opened, so listing costs nothing per row.
+    """
+    paths = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder).inputFiles()
+    return {file_name_of(p): p for p in paths}
 
 
 def loaded_files(lake: Lake, table: tuple[str, str] = BRONZE_TRIPS) -> DataFrame:
-    """Names of files whose rows the table already holds (empty when it does not exist)."""
+    """Names of files whose rows the table already holds (empty when it does not exist).
+
+    Only the ``source_file`` column is read, and its values repeat per file,
+    so Parquet's dictionary pages keep the read small.
+    """
     if not lake.exists(*table):
         return lake.spark.createDataFrame([], "file_name string")
     return lake.read(*table).select(F.col("source_file").alias("file_name")).distinct()
 
 
 def new_file_paths(spark: SparkSession, lake: Lake, folder: str) -> list[str]:
-    """Paths of raw files not yet loaded; one entry per file, not per row."""
-    pending = raw_files(spark, folder).join(loaded_files(lake), "file_name", "left_anti")
-    return sorted(r.file_path for r in pending.select("file_path").collect())
+    """Paths of raw files not yet loaded: one entry per file, never per row."""
+    listed = raw_files(spark, folder)
+    if not listed:
+        return []
+    done = {r.file_name for r in loaded_files(lake).collect()}
+    return sorted(path for name, path in listed.items() if name not in done)
 
 
 def ingest_new_files(
