@@ -122,13 +122,21 @@ def popular_routes(routes: DataFrame, k: int = 5, position: str | None = None) -
     )
 
 
-def dq_health(summary: DataFrame) -> DataFrame:
+def dq_health(summary: DataFrame, valid_once: bool = False) -> DataFrame:
     """Total valid, total invalid and the failure rate in percent, rounded to 2 places.
 
-    A date's valid count is added once per row it appears on. The rate is
-    null when either sum is null.
+    By default a date's valid count is added once per row it appears on (the
+    mart repeats it beside each reason). ``valid_once=True`` adds it once per
+    date instead, so the rate compares each row with the rows of its day
+    once. The rate is null when either sum is null.
     """
-    totals = summary.agg(
+    if valid_once:
+        per_date = summary.groupBy("dq_date").agg(
+            F.max("valid_records").alias("valid_records"), F.sum("invalid_records").alias("invalid_records")
+        )
+    else:
+        per_date = summary
+    totals = per_date.agg(
         F.sum("valid_records").cast("bigint").alias("total_valid"),
         F.sum("invalid_records").cast("bigint").alias("total_invalid"),
     )

@@ -235,6 +235,11 @@ def dq_health(spark: SparkSession, source_dir: str, ingested_at: datetime | None
     return reports.dq_health(dq_summary_frame(spark, source_dir, ingested_at))
 
 
+def dq_health_valid_once(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
+    """The quality health figures with each date's valid count added once, not once per reason."""
+    return reports.dq_health(dq_summary_frame(spark, source_dir, ingested_at), valid_once=True)
+
+
 # --- reports and pages --------------------------------------------------------
 
 

@@ -237,6 +237,23 @@ SELECT total_valid, total_invalid,
 FROM totals
 """
 
+DQ_HEALTH_VALID_ONCE_SQL = f"""
+WITH {SILVER}, {REJECTED}, {VALID_DAILY}, {INVALID_DAILY},
+summary AS ({DQ_SUMMARY_BODY}),
+per_date AS (
+  SELECT dq_date, MAX(valid_records) AS valid_records, SUM(invalid_records) AS invalid_records
+  FROM summary GROUP BY dq_date
+),
+totals AS (
+  SELECT CAST(SUM(valid_records) AS BIGINT) AS total_valid, CAST(SUM(invalid_records) AS BIGINT) AS total_invalid
+  FROM per_date
+)
+SELECT total_valid, total_invalid,
+  {_round("CAST(total_invalid AS DOUBLE) * 100.0 / NULLIF(CAST(total_valid + total_invalid AS DOUBLE), 0)", 2)}
+    AS failure_rate_pct
+FROM totals
+"""
+
 # --- reports and pages --------------------------------------------------------
 
 OVERVIEW_KPIS_SQL = f"""

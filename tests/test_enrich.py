@@ -124,3 +124,23 @@ def test_silver_layout(spark):
     out = enrich.silver_trips(stamped, zones(spark))
     assert tuple(out.columns) == SILVER_COLUMNS
     assert out.count() == 1
+
+
+def test_silver_plan_stays_in_the_jvm(spark):
+    from meterlake.operators.audit import audit_stamp
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    raw = spark.read.parquet(f"{folder}/taxi_trips.parquet")
+    out = enrich.silver_trips(audit_stamp(raw), spark.read.parquet(f"{folder}/taxi_zones.parquet"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(out, "simple")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    import re
+
+    assert len(re.findall(r"\*\(\d+\) BroadcastHashJoin", plan)) == 2
+    assert "ReusedExchange" in plan
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
+        assert python_node not in plan

@@ -152,6 +152,11 @@ def test_dq_health_counts_valid_once_per_row(spark):
     assert tuple(reports.dq_health(s).first()) == (25, 5, 16.67)
 
 
+def test_dq_health_can_count_each_dates_valid_rows_once(spark):
+    s = spark.createDataFrame([(D1, "a", 2, 10), (D1, "b", 3, 10), (D2, None, None, 5)], SUMMARY)
+    assert tuple(reports.dq_health(s, valid_once=True).first()) == (15, 5, 25.0)
+
+
 def test_dq_health_null_when_a_side_is_missing(spark):
     s = spark.createDataFrame([(D2, None, None, 5)], SUMMARY)
     assert tuple(reports.dq_health(s).first()) == (5, None, None)
