@@ -29,8 +29,16 @@ def build_session(master: str = "local[*]", app: str = "meterlake", shuffle_part
     )
 
 
+class MissingSharedFolderError(RuntimeError):
+    """A cluster session has no shared checkpoint folder to work in."""
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; a new local one only when none is set."""
+    """The cluster's shared checkpoint folder; a new local one only for a local master.
+
+    On a cluster a machine-local folder would not be seen by the executors,
+    so an unset ``spark.checkpoint.dir`` is an error there.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -39,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise MissingSharedFolderError("set spark.checkpoint.dir to a folder every executor can reach")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="meterlake-"))
     return sc.getCheckpointDir()
 
