@@ -230,6 +230,29 @@ def latency_quantiles(
     )
 
 
+def latency_by_route(
+    requests: DataFrame,
+    size_s: int = 300,
+    slide_s: int = 15,
+    in_memory_max: int = IN_MEMORY_MAX,
+) -> DataFrame:
+    """Exact median and 95th-percentile duration per sliding window and route (handler).
+
+    Shows which route drives a slow period. Routes compare exactly as
+    received; the quantiles are those of :func:`latency_quantiles`.
+    """
+    timed = unique_requests(requests).where(F.col("duration_seconds").isNotNull())
+    windowed = with_window(timed, size_s, slide_s).select(*_window_bounds(), "handler", "duration_seconds")
+    keys = ["window_start", "window_end", "handler"]
+    grouped = exact_quantiles(windowed, keys, "duration_seconds", QUANTILES, in_memory_max)
+    return grouped.select(
+        *keys,
+        F.col("n").alias("requests"),
+        F.col("q")[0].cast("double").alias("p50_seconds"),
+        F.col("q")[1].cast("double").alias("p95_seconds"),
+    )
+
+
 def sustained_latency_breach(
     quantiles: DataFrame,
     limit_s: float = 2.0,

@@ -374,6 +374,11 @@ def latency_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.latency_quantiles(SourceTables(spark, source_dir).requests(), exact=False)
 
 
+def request_latency_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact p50 and p95 latency per route over five-minute windows sliding by 15 s."""
+    return monitoring.latency_by_route(SourceTables(spark, source_dir).requests())
+
+
 def error_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Percentage of 5xx responses over five-minute windows."""
     return monitoring.error_rate(SourceTables(spark, source_dir).requests())

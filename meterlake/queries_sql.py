@@ -490,6 +490,14 @@ quantiles AS (
 
 LATENCY_QUANTILES_SQL = f"WITH {QUANTILES} SELECT * FROM quantiles"
 
+REQUEST_LATENCY_BY_ROUTE_SQL = f"""
+WITH {_windowed(300, 15, "duration_seconds IS NOT NULL")}
+SELECT window_start, window_start + INTERVAL 300 SECOND AS window_end, handler, COUNT(*) AS requests,
+  CAST(quantile_cont(duration_seconds, 0.5) AS DOUBLE) AS p50_seconds,
+  CAST(quantile_cont(duration_seconds, 0.95) AS DOUBLE) AS p95_seconds
+FROM windowed GROUP BY window_start, handler
+"""
+
 SUSTAINED_LATENCY_BREACH_SQL = f"""
 WITH {QUANTILES},
 hot AS (

@@ -208,3 +208,16 @@ def test_breach_across_midnight_and_whole_days(spark):
     out = sorted(out, key=lambda r: r.breach_start)
     assert [r.windows for r in out] == [steps, 30]
     assert out[0].peak_p95_seconds == 2.5 and out[1].peak_p95_seconds == 4.0
+
+
+@pytest.mark.parametrize("in_memory_max", [200_000, 10])
+def test_latency_by_route_matches_brute_force(spark, in_memory_max):
+    rows = request_log()
+    timed = [r for r in rows if r[5] is not None]
+    groups = {(k[0], k[1]): [r[5] for r in v] for k, v in brute(timed, 300, 15, lambda r: (r[3],)).items()}
+    out = mon.latency_by_route(spark.createDataFrame(rows, REQUESTS), in_memory_max=in_memory_max).collect()
+    assert len(out) == len(groups)
+    for r in out:
+        values = groups[(r.window_start.replace(tzinfo=UTC).timestamp(), r.handler)]
+        assert r.requests == len(values)
+        assert r.p95_seconds == pytest.approx(interpolated(values, 0.95))
