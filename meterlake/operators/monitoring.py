@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.labels import band
 from meterlake.operators.quantiles import IN_MEMORY_MAX, exact_quantiles
-from meterlake.session import shared_dir
+from meterlake.session import materialize
 
 # --- stage gauges -----------------------------------------------------------
 
@@ -271,12 +271,9 @@ def sustained_latency_breach(
     """
     step = F.floor(F.unix_seconds(F.col("window_start")) / F.lit(slide_s)).cast("bigint")
     steps_per_day = 86400 // slide_s
-    shared_dir(quantiles.sparkSession)
     # The breaching windows are read by several branches below: compute them once.
-    hot = (
-        quantiles.where(F.col("p95_seconds") > limit_s)
-        .select(step.alias("step"), "window_end", "p95_seconds")
-        .checkpoint()
+    hot = materialize(
+        quantiles.where(F.col("p95_seconds") > limit_s).select(step.alias("step"), "window_end", "p95_seconds")
     )
     earlier = hot.select((F.col("step") + 1).alias("step"))
     starts = hot.join(earlier, "step", "left_anti").select("step", F.lit(True).alias("is_start"))

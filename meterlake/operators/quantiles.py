@@ -21,7 +21,7 @@ quantile) are found by histogram narrowing, exact and distributed:
 
 Hot groups number at most (rows / ``in_memory_max``), so their key and state
 tables are broadcast after a size check; every pass cuts lineage with a
-reliable checkpoint of the small state. After ``max_passes`` any range left
+reliable checkpoint of the small state (:func:`meterlake.session.materialize`). After ``max_passes`` any range left
 is finished by sorting its candidates, which stays exact.
 """
 
@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.operators.enrich import fits_broadcast
-from meterlake.session import shared_dir
+from meterlake.session import materialize
 
 IN_MEMORY_MAX = 200_000
 BUCKETS = 4096
@@ -66,11 +66,9 @@ def exact_quantiles(
         F.min(F.when(~F.isnan("v"), F.col("v"))).alias("low"),
         F.max(F.when(~F.isnan("v"), F.col("v"))).alias("high"),
     )
-    hot = stats.where(F.col("n") > in_memory_max)
+    hot = materialize(stats.where(F.col("n") > in_memory_max))
     if hot.isEmpty():
         return data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("v"), qs).alias("q"))
-    shared_dir(data.sparkSession)
-    hot = hot.checkpoint()
     hot_keys = _small(hot.select(*keys))
     cool = data.join(hot_keys, list(keys), "left_anti")
     cool_q = cool.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("v"), qs).alias("q"))
@@ -114,11 +112,11 @@ def _by_narrowing(
     found = ranks.where(F.col("rank") > n_numbers).select(*keys, "rank", F.lit(float("nan")).alias("v"))
 
     for step in range(max_passes + 1):
-        state = state.checkpoint()
+        state = materialize(state)
         last = step == max_passes
         done = F.lit(last) | (F.col("inside") <= in_memory_max) | (F.col("low") == F.col("high"))
         finish = state.where(done)
-        found = found.unionByName(_select_small(numbers, finish, keys)).checkpoint()
+        found = materialize(found.unionByName(_select_small(numbers, finish, keys)))
         state = state.where(~done)
         if last or state.isEmpty():
             break

@@ -19,7 +19,7 @@ from meterlake.operators import marts, quality, reports
 from meterlake.operators.audit import RunStamp, audit_stamp
 from meterlake.operators.enrich import silver_trips
 from meterlake.plans.metrics import push_gauges
-from meterlake.session import shared_dir
+from meterlake.session import materialize
 from meterlake.schema import (
     BRONZE_TRIPS,
     BRONZE_ZONES,
@@ -151,8 +151,7 @@ def build_marts(silver: DataFrame, quarantine: DataFrame) -> dict[tuple[str, str
     which is checkpointed to the shared folder (cutting lineage, and
     surviving lost executors) and re-aggregated into each mart.
     """
-    shared_dir(silver.sparkSession)
-    rollup = marts.trip_rollup(silver).checkpoint()
+    rollup = materialize(marts.trip_rollup(silver))
     return {
         GOLD_DAILY_REVENUE: marts.daily_revenue_from_rollup(rollup),
         GOLD_HOURLY: marts.hourly_from_rollup(rollup),

@@ -19,7 +19,7 @@ from meterlake.operators import enrich, marts, monitoring, quality, reports
 from meterlake.operators.audit import RunStamp, audit_stamp
 from meterlake.operators.serving import serving_type_cast as _serving_type_cast
 from meterlake.schema import GOLD_DAILY_REVENUE, GOLD_DQ_SUMMARY, GOLD_HOURLY, GOLD_ROUTES, SILVER_TRIPS
-from meterlake.session import run_dir, shared_dir
+from meterlake.session import materialize, run_dir
 from meterlake.sources.lake import Lake
 from meterlake.streaming import gauges as gauge_stream
 from meterlake.streaming import requests as request_stream
@@ -245,8 +245,7 @@ def dq_health_valid_once(spark: SparkSession, source_dir: str, ingested_at: date
 
 def _materialized(df: DataFrame) -> DataFrame:
     """A small mart used more than once, checkpointed to the shared folder (lineage cut)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    return materialize(df)
 
 
 def _daily(spark: SparkSession, source_dir: str, reused: bool = False) -> DataFrame:

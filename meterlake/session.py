@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "meterlake", shuffle_partitions: int = 8) -> SparkSession:
@@ -56,3 +57,18 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for one run under :func:`shared_dir`."""
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved as a reliable checkpoint in the shared folder.
+
+    The result no longer depends on ``df``'s lineage, so it survives lost
+    executors. It is kept in memory or on disk while the checkpoint is
+    written, so the plan runs once rather than once to count and again to save.
+    """
+    shared_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return kept.checkpoint()
+    finally:
+        kept.unpersist()
