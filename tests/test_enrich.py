@@ -144,3 +144,15 @@ def test_silver_plan_stays_in_the_jvm(spark):
     assert "ReusedExchange" in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan
+
+
+def test_lookup_over_the_bound_is_joined_without_broadcast(spark):
+    df = enrich.canonical_rename(trips(spark, trip(), trip(PULocationID=999)))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = enrich.zone_enrich(df, zones(spark), max_broadcast_rows=1)
+        plan = plan_text(out, "simple")
+        assert "BroadcastHashJoin" not in plan
+        assert out.count() == 2
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -221,3 +221,20 @@ def test_latency_by_route_matches_brute_force(spark, in_memory_max):
         values = groups[(r.window_start.replace(tzinfo=UTC).timestamp(), r.handler)]
         assert r.requests == len(values)
         assert r.p95_seconds == pytest.approx(interpolated(values, 0.95))
+
+
+def test_window_counts_combine_map_side_before_the_shuffle(spark):
+    from tests.rows import plan_text
+
+    plan = plan_text(mon.request_rate(spark.createDataFrame(request_log(n=20), REQUESTS)), "simple")
+    agg_lines = [line for line in plan.splitlines() if "HashAggregate" in line]
+    assert any("partial_count" in line for line in agg_lines)
+
+
+def test_alert_metric_filter_reaches_the_scan(spark):
+    from tests.conftest import data_dir
+    from tests.rows import plan_text
+
+    metrics = spark.read.parquet(f"{data_dir('sf0.001')}/stage_metrics.parquet")
+    plan = plan_text(mon.threshold_alerts(metrics))
+    assert "In(metric, [silver_duration_seconds,silver_invalid_rate_pct])" in plan
