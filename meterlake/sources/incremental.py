@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,13 @@ def raw_files(spark: SparkSession, folder: str) -> dict[str, str]:
     """File name -> path of each Parquet file in ``folder``.
 
     This is the file listing Spark makes for any scan (``inputFiles``); no
-    file is opened, so listing costs nothing per row.
+    file is opened, so listing costs nothing per row. A folder that is
+    missing or holds no Parquet file yet lists nothing.
     """
-    paths = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder).inputFiles()
+    try:
+        paths = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder).inputFiles()
+    except AnalysisException:
+        return {}
     return {file_name_of(p): p for p in paths}
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,8 +44,16 @@ def start_changelog(
 
 
 def latest_versions(spark: SparkSession, sink: str, keys: Sequence[str], schema_of: DataFrame | None = None) -> DataFrame:
-    """The newest row of every key in the changelog (the stream's current result)."""
-    log = spark.read.parquet(sink)
+    """The newest row of every key in the changelog (the stream's current result).
+
+    Before any batch has written, the result is empty (with ``schema_of``'s columns).
+    """
+    try:
+        log = spark.read.parquet(sink)
+    except AnalysisException:
+        if schema_of is None:
+            raise
+        return spark.createDataFrame([], schema_of.schema)
     values = [c for c in log.columns if c not in (*keys, "epoch")]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
     out = newest.select(*keys, *[F.col("v")[c].alias(c) for c in values])

@@ -200,3 +200,11 @@ def test_file_stream_ingest_neither_loses_nor_repeats(spark, scratch):
     stored = lake.read("bronze", "yellow_taxi")
     assert stored.count() == total + 1
     assert stored.select("source_file").distinct().count() == 3
+
+
+def test_incremental_ingest_of_an_empty_folder_adds_nothing(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    os.makedirs(raw)
+    lake = Lake(spark, os.path.join(scratch, "lake"))
+    assert ingest_new_files(spark, lake, raw) == 0
+    assert not lake.exists("bronze", "yellow_taxi")

@@ -66,3 +66,12 @@ def test_gauge_stream_keeps_the_newest_sample(spark, scratch):
     move_parts(os.path.join(scratch, "stage_a"), folder, "a")
     got = gauges.maintain_gauge_latest(spark, folder, src.schema, sink, ck)
     assert_same_rows(spark_rows(got), spark_rows(mon.stage_gauge_latest(src)))
+
+
+def test_stream_over_an_empty_folder_has_an_empty_result(spark, scratch):
+    src = spark.read.parquet(f"{data_dir('sf0.001')}/api_requests.parquet")
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    got = requests.maintain(spark, "error_rate", folder, src.schema, os.path.join(scratch, "o"), os.path.join(scratch, "c"))
+    assert got.count() == 0
+    assert got.columns == ["window_start", "window_end", "requests", "errors", "error_rate_pct"]
