@@ -15,9 +15,23 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "meterlake", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
-    return (
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def build_session(
+    master: str = "local[*]",
+    app: str = "meterlake",
+    shuffle_partitions: int = 8,
+    rocksdb_state: bool = True,
+) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, adaptive execution, no UI.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones at run time. Stream state (request de-duplication over the
+    allowance, open windows) lives in RocksDB by default, so it can exceed
+    executor memory; a checkpoint must keep the provider it was started with.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
@@ -26,8 +40,12 @@ def build_session(master: str = "local[*]", app: str = "meterlake", shuffle_part
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE).config(
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
+        )
+    return builder.getOrCreate()
 
 
 class MissingSharedFolderError(RuntimeError):

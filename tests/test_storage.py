@@ -208,3 +208,12 @@ def test_incremental_ingest_of_an_empty_folder_adds_nothing(spark, scratch):
     lake = Lake(spark, os.path.join(scratch, "lake"))
     assert ingest_new_files(spark, lake, raw) == 0
     assert not lake.exists("bronze", "yellow_taxi")
+
+
+def test_database_read_split_into_ranges(spark):
+    target = derby()
+    mart = spark.createDataFrame([(h, h * 10) for h in range(24)], "pickup_hour int, total_trips bigint")
+    write_mart(mart, target, "gold_h")
+    df = read_table(spark, target, "gold_h", split_by=("pickup_hour", 0, 24, 4))
+    assert df.rdd.getNumPartitions() == 4
+    assert sorted(r.pickup_hour for r in df.collect()) == list(range(24))
