@@ -15,6 +15,7 @@ request id, which spreads evenly whatever the traffic shape.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -190,6 +191,35 @@ def api_error_bands(rates: DataFrame) -> DataFrame:
 QUANTILES = (0.5, 0.95)
 
 
+def window_size_bound(requests: DataFrame, size_s: int, slide_s: int, ts: str = "ts") -> int:
+    """An upper bound on the rows of any sliding window, from one cheap pass.
+
+    Rows are counted per bucket of ``gcd(size, slide)`` seconds (combined
+    map-side, repeats included, so the count can only be too high); each
+    bucket lies wholly inside the windows that hold it, so a window's count
+    is the sum over its buckets.
+    """
+    width = math.gcd(int(size_s), int(slide_s))
+    per_window = size_s // width
+    step = slide_s // width
+    bucket = F.floor(F.unix_seconds(F.col(ts)) / F.lit(width)).cast("bigint")
+    counts = requests.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
+    # A window starts at a multiple of the slide; the buckets it holds are start_b .. start_b + per_window - 1.
+    starts = counts.select(
+        F.explode(
+            F.sequence(
+                F.floor((F.col("b") - F.lit(per_window - 1)) / F.lit(step)) * F.lit(step),
+                F.col("b"),
+                F.lit(step).cast("bigint"),
+            )
+        ).alias("start_b"),
+        "b",
+        "c",
+    ).where((F.col("start_b") <= F.col("b")) & (F.col("b") < F.col("start_b") + F.lit(per_window)))
+    largest = starts.groupBy("start_b").agg(F.sum("c").alias("n")).agg(F.max("n")).first()[0]
+    return int(largest or 0)
+
+
 def latency_quantiles(
     requests: DataFrame,
     size_s: int = 300,
@@ -211,8 +241,9 @@ def latency_quantiles(
     timed = unique_requests(requests).where(F.col("duration_seconds").isNotNull())
     windowed = with_window(timed, size_s, slide_s).select(*_window_bounds(), "duration_seconds")
     if exact:
+        bound = window_size_bound(requests.where(F.col("duration_seconds").isNotNull()), size_s, slide_s)
         grouped = exact_quantiles(
-            windowed, ["window_start", "window_end"], "duration_seconds", QUANTILES, in_memory_max
+            windowed, ["window_start", "window_end"], "duration_seconds", QUANTILES, in_memory_max, size_bound=bound
         )
         grouped = grouped.withColumnRenamed("n", "requests")
     else:
@@ -244,7 +275,8 @@ def latency_by_route(
     timed = unique_requests(requests).where(F.col("duration_seconds").isNotNull())
     windowed = with_window(timed, size_s, slide_s).select(*_window_bounds(), "handler", "duration_seconds")
     keys = ["window_start", "window_end", "handler"]
-    grouped = exact_quantiles(windowed, keys, "duration_seconds", QUANTILES, in_memory_max)
+    bound = window_size_bound(requests.where(F.col("duration_seconds").isNotNull()), size_s, slide_s)
+    grouped = exact_quantiles(windowed, keys, "duration_seconds", QUANTILES, in_memory_max, size_bound=bound)
     return grouped.select(
         *keys,
         F.col("n").alias("requests"),

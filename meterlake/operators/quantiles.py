@@ -53,13 +53,18 @@ def exact_quantiles(
     in_memory_max: int = IN_MEMORY_MAX,
     buckets: int = BUCKETS,
     max_passes: int = MAX_PASSES,
+    size_bound: int | None = None,
 ) -> DataFrame:
     """``keys..., n, q`` with ``q`` the array of exact quantiles in order, one row per group.
 
-    Null values are skipped; NaN sorts above every number.
+    Null values are skipped; NaN sorts above every number. ``size_bound``, an
+    upper bound on every group's size known to the caller, skips the
+    counting pass when it is within ``in_memory_max``.
     """
     data = df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
+    if size_bound is not None and size_bound <= in_memory_max:
+        return data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("v"), qs).alias("q"))
     stats = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.isnan("v")).alias("n_nan"),

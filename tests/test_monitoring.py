@@ -238,3 +238,16 @@ def test_alert_metric_filter_reaches_the_scan(spark):
     metrics = spark.read.parquet(f"{data_dir('sf0.001')}/stage_metrics.parquet")
     plan = plan_text(mon.threshold_alerts(metrics))
     assert "In(metric, [silver_duration_seconds,silver_invalid_rate_pct])" in plan
+
+
+@pytest.mark.parametrize("size_s, slide_s", [(300, 15), (60, 15), (45, 30)])
+def test_window_size_bound_covers_every_window(spark, size_s, slide_s):
+    rows = request_log()
+    df = spark.createDataFrame(rows, REQUESTS)
+    true_max = max(len(v) for v in brute(rows, size_s, slide_s, lambda r: ()).values())
+    with_copies = max(
+        sum(1 for r in rows if start <= r[1].timestamp() < start + size_s)
+        for start in {s for r in rows for s in windows_of(r[1], size_s, slide_s)}
+    )
+    bound = mon.window_size_bound(df, size_s, slide_s)
+    assert true_max <= bound == with_copies
