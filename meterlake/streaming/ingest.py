@@ -29,8 +29,14 @@ def start_trip_file_ingest(
     stamp: RunStamp | None = None,
     schema: StructType = RAW_TRIP_SCHEMA,
     max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start a run that appends every new raw file to bronze trips, then stops."""
+    """Start appending new raw files to bronze trips.
+
+    With ``available_now`` the run processes every file present and stops;
+    otherwise it keeps running, looking for new files every ``interval``.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -39,7 +45,7 @@ def start_trip_file_ingest(
         stamped.writeStream.format(lake.fmt)
         .outputMode("append")
         .option("checkpointLocation", bronze_checkpoint(lake))
-        .trigger(availableNow=True)
+        .trigger(**({"availableNow": True} if available_now else {"processingTime": interval}))
         .start(lake.path(*BRONZE_TRIPS))
     )
 

@@ -217,3 +217,39 @@ def test_database_read_split_into_ranges(spark):
     df = read_table(spark, target, "gold_h", split_by=("pickup_hour", 0, 24, 4))
     assert df.rdd.getNumPartitions() == 4
     assert sorted(r.pickup_hour for r in df.collect()) == list(range(24))
+
+
+def test_a_failed_append_stores_nothing_and_the_next_run_loads_the_file_once(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    lake = Lake(spark, os.path.join(scratch, "lake"))
+    total = split_into_files(spark, raw, 2)
+    stamped = audit_stamp(spark.read.parquet(raw), RunStamp())
+    # The run is stopped midway: every task fails while writing.
+    stopped = stamped.withColumn("batch_id", F.when(F.col("VendorID").isNotNull(), F.raise_error(F.lit("stopped"))))
+    with pytest.raises(Exception):
+        lake.append(stopped, "bronze", "yellow_taxi")
+    assert not lake.exists("bronze", "yellow_taxi") or lake.read("bronze", "yellow_taxi").count() == 0
+    assert ingest_new_files(spark, lake, raw) == total
+    assert ingest_new_files(spark, lake, raw) == 0
+    assert lake.read("bronze", "yellow_taxi").count() == total
+
+
+def test_file_stream_stopped_after_one_batch_resumes_exactly(spark, scratch):
+    from meterlake.streaming.ingest import start_trip_file_ingest
+
+    raw = os.path.join(scratch, "raw")
+    lake = Lake(spark, os.path.join(scratch, "lake"))
+    total = split_into_files(spark, raw, 3)
+    import time
+
+    running = start_trip_file_ingest(spark, lake, raw, max_files_per_trigger=1, available_now=False, interval="30 seconds")
+    deadline = time.time() + 120
+    while not any(p["numInputRows"] > 0 for p in running.recentProgress) and time.time() < deadline:
+        time.sleep(0.5)
+    running.stop()
+    partial = lake.read("bronze", "yellow_taxi").count()
+    assert 0 < partial < total
+    ingest_trip_files(spark, lake, raw)
+    stored = lake.read("bronze", "yellow_taxi")
+    assert stored.count() == total
+    assert stored.select("source_file").distinct().count() == 3
