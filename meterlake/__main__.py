@@ -36,6 +36,7 @@ def report_names() -> list[str]:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The command-line arguments of the four commands."""
     top = argparse.ArgumentParser(prog="python -m meterlake")
     top.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     sub = top.add_subparsers(dest="command", required=True)
@@ -65,6 +66,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; the exit code is 0 when every stage or mart succeeded."""
     args = parser().parse_args(argv)
     spark = build_session(args.master) if args.master else build_session_from_cluster()
     if args.command == "daily":

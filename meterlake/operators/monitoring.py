@@ -83,6 +83,7 @@ ERROR_RATE_BANDS: tuple[str, tuple[tuple[float, str], ...]] = ("green", ((1.0, "
 
 
 def gauge_band(metric: str, value: Column) -> Column:
+    """Colour of a value of ``metric`` by its dashboard steps."""
     base, steps = GAUGE_BANDS[metric]
     return band(value, base, steps)
 

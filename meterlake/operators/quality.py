@@ -34,6 +34,7 @@ class Rule:
     column: str | None = None
 
     def passes(self) -> Column:
+        """The condition as a Column: true, false, or null when undecided."""
         return F.expr(self.condition)
 
 

@@ -52,6 +52,7 @@ class StageReport:
     figures: dict[str, float] = field(default_factory=dict)
 
     def frame(self, spark: SparkSession) -> DataFrame:
+        """The written tables as ``table_name, rows_written`` rows."""
         return written(spark, self.tables)
 
 
@@ -233,6 +234,7 @@ def daily_layers(
 
 
 def stage_statuses(spark: SparkSession, statuses: list[tuple[str, str]]) -> DataFrame:
+    """The ``stage, status`` rows of a daily run as a DataFrame."""
     return spark.createDataFrame(statuses, "stage string, status string")
 
 

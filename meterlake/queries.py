@@ -33,24 +33,31 @@ class SourceTables:
     folder: str
 
     def path(self, name: str) -> str:
+        """Where table ``name`` lives in the folder."""
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def file_name(self, name: str) -> str:
+        """The last path segment of table ``name``."""
         return self.path(name).rsplit("/", 1)[-1]
 
     def read(self, name: str) -> DataFrame:
+        """Table ``name`` as a Parquet scan."""
         return self.spark.read.parquet(self.path(name))
 
     def trips(self) -> DataFrame:
+        """Raw trip records."""
         return self.read("taxi_trips")
 
     def zones(self) -> DataFrame:
+        """The zone lookup."""
         return self.read("taxi_zones")
 
     def requests(self) -> DataFrame:
+        """API request log."""
         return self.read("api_requests")
 
     def stage_metrics(self) -> DataFrame:
+        """Stage gauge samples."""
         return self.read("stage_metrics")
 
 
@@ -213,6 +220,7 @@ def dq_invalid_daily(spark: SparkSession, source_dir: str, ingested_at: datetime
 
 
 def dq_summary_frame(spark: SparkSession, source_dir: str, ingested_at: datetime | None = None) -> DataFrame:
+    """The data-quality mart computed from the source tables, not stored."""
     silver = silver_frame(spark, source_dir, ingested_at)
     return marts.dq_summary(marts.dq_invalid_daily(_quarantine(spark, source_dir, ingested_at)), marts.dq_valid_daily(silver))
 

@@ -35,6 +35,7 @@ class Lake:
     fmt: str = "parquet"
 
     def path(self, layer: str, name: str) -> str:
+        """``<root>/<layer>/<name>``."""
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -49,6 +50,7 @@ class Lake:
             return None
 
     def exists(self, layer: str, name: str) -> bool:
+        """True when the table has been written."""
         return self.schema(layer, name) is not None
 
     def _write(self, df: DataFrame, layer: str, name: str, mode: str) -> int:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 def _batch_writer(sink: str):
     def write(batch: DataFrame, epoch: int) -> None:
+        """Replace this batch's folder, so a replayed batch is written once."""
         batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/epoch={epoch}")
 
     return write

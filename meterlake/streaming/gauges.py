@@ -16,6 +16,7 @@ from meterlake.streaming.changelog import latest_versions, start_changelog
 
 
 def gauge_latest_updates(stream: DataFrame) -> DataFrame:
+    """Running latest (ts, value) per series of a sample stream."""
     latest = stream.groupBy(*SERIES).agg(F.max(F.struct("ts", "value")).alias("latest"))
     return latest.select(*SERIES, F.col("latest.ts").alias("ts"), F.col("latest.value").alias("value"))
 

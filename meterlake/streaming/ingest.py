@@ -19,6 +19,7 @@ from meterlake.sources.lake import Lake
 
 
 def bronze_checkpoint(lake: Lake) -> str:
+    """The stream's checkpoint, kept inside the bronze trips folder."""
     return f"{lake.path(*BRONZE_TRIPS)}/_checkpoint"
 
 

@@ -50,6 +50,7 @@ def request_rate_updates(
     slide_s: int = 15,
     labels: Sequence[str] = ("method", "handler", "status_code"),
 ) -> DataFrame:
+    """Running request counts per sliding window and label set."""
     counted = (
         mon.with_window(deduplicated(stream, allowance), size_s, slide_s)
         .groupBy("window", *labels)
@@ -67,6 +68,7 @@ def request_rate_updates(
 def error_rate_updates(
     stream: DataFrame, allowance: str = DEFAULT_ALLOWANCE, size_s: int = 300, slide_s: int = 15
 ) -> DataFrame:
+    """Running request and 5xx counts per sliding window."""
     is_error = F.col("status_code").between(500, 599)
     counted = (
         mon.with_window(deduplicated(stream, allowance), size_s, slide_s)
@@ -90,6 +92,7 @@ def latency_quantile_updates(
     slide_s: int = 15,
     accuracy: int = 10_000,
 ) -> DataFrame:
+    """Running sketch quantiles of durations per sliding window."""
     timed = deduplicated(stream, allowance).where(F.col("duration_seconds").isNotNull())
     qs = F.array(*[F.lit(q) for q in mon.QUANTILES])
     grouped = (
