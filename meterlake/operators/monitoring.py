@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,6 +112,74 @@ BOARD_GAUGES: tuple[str, ...] = (
 )
 
 
+# Stage job -> its duration gauge, in run order.
+STAGE_DURATIONS: tuple[tuple[str, str], ...] = (
+    ("bronze_ingestion", "bronze_duration_seconds"),
+    ("silver_transform", "silver_duration_seconds"),
+    ("gold_aggregation", "gold_duration_seconds"),
+)
+
+
+def stage_run_timeline(samples: DataFrame) -> DataFrame:
+    """One row per deployment and run: each stage's duration and push time, and where it stopped.
+
+    A run starts with a bronze push; a later push of the same deployment
+    belongs to the run of the latest bronze push at or before it (an as-of
+    match on push time, so arrival order does not matter). That look-back
+    runs per deployment and day, and a push with no bronze push earlier that
+    day takes the last one of the days before, carried over a table of one
+    row per deployment and day. ``stopped_before`` names the first stage that
+    pushed nothing (a failed stage pushes nothing, nor do the stages after it).
+    """
+    bronze_job = STAGE_DURATIONS[0][0]
+    own_gauge = reduce(
+        lambda a, b: a | b, [(F.col("job") == job) & (F.col("metric") == gauge) for job, gauge in STAGE_DURATIONS]
+    )
+    pushes = samples.where(own_gauge).groupBy("instance", "job", "ts").agg(F.max("value").alias("duration"))
+    is_bronze = F.col("job") == F.lit(bronze_job)
+    marked = pushes.withColumns(
+        {
+            "day": F.floor(F.unix_seconds("ts") / F.lit(86400)).cast("bigint"),
+            "bronze_ts": F.when(is_bronze, F.col("ts")),
+            "bronze_first": F.when(is_bronze, F.lit(0)).otherwise(F.lit(1)),
+        }
+    )
+    same_day = (
+        Window.partitionBy("instance", "day")
+        .orderBy("ts", "bronze_first")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    local = marked.withColumn("run_start", F.max("bronze_ts").over(same_day))
+    day_last = marked.where(is_bronze).groupBy("instance", "day").agg(F.max("ts").alias("last_bronze"))
+    before = Window.partitionBy("instance").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        marked.select("instance", "day")
+        .distinct()
+        .join(day_last, ["instance", "day"], "left")
+        .withColumn("carried_start", F.max("last_bronze").over(before))
+        .select("instance", "day", "carried_start")
+    )
+    runs = local.join(carried, ["instance", "day"], "left").withColumn(
+        "run_start", F.coalesce(F.col("run_start"), F.col("carried_start"))
+    )
+
+    def latest(job: str) -> Column:
+        return F.max(F.when(F.col("job") == job, F.struct("ts", "duration")))
+
+    per_run = runs.groupBy("instance", "run_start").agg(
+        *[latest(job)["duration"].alias(gauge) for job, gauge in STAGE_DURATIONS],
+        latest(STAGE_DURATIONS[1][0])["ts"].alias("silver_pushed_at"),
+        latest(STAGE_DURATIONS[2][0])["ts"].alias("gold_pushed_at"),
+        F.count_distinct("job").cast("int").alias("stages_pushed"),
+    )
+    stopped = (
+        F.when(F.col("bronze_duration_seconds").isNull(), F.lit("bronze"))
+        .when(F.col("silver_pushed_at").isNull(), F.lit("silver"))
+        .when(F.col("gold_pushed_at").isNull(), F.lit("gold"))
+    )
+    return per_run.withColumn("stopped_before", stopped)
+
+
 def stage_health_board(latest: DataFrame) -> DataFrame:
     """One row per instance: the latest value of each board gauge and two colour bands.
 

@@ -366,6 +366,11 @@ def stage_health_board(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.stage_health_board(stage_gauge_latest(spark, source_dir))
 
 
+def stage_run_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per deployment and run: stage durations, push times and the stage where it stopped."""
+    return monitoring.stage_run_timeline(SourceTables(spark, source_dir).stage_metrics())
+
+
 def request_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests per second over one-minute windows sliding by 15 s."""
     return monitoring.request_rate(SourceTables(spark, source_dir).requests())

@@ -441,6 +441,34 @@ FROM board
 """
 
 
+STAGE_RUN_TIMELINE_SQL = """
+WITH pushes AS (
+  SELECT instance, job, ts, MAX(value) AS duration FROM stage_metrics
+  WHERE (job = 'bronze_ingestion' AND metric = 'bronze_duration_seconds')
+     OR (job = 'silver_transform' AND metric = 'silver_duration_seconds')
+     OR (job = 'gold_aggregation' AND metric = 'gold_duration_seconds')
+  GROUP BY instance, job, ts
+),
+starts AS (SELECT instance, ts AS run_start FROM pushes WHERE job = 'bronze_ingestion'),
+assigned AS (
+  SELECT p.*, s.run_start FROM pushes p ASOF LEFT JOIN starts s ON p.instance = s.instance AND p.ts >= s.run_start
+),
+runs AS (
+  SELECT instance, run_start,
+    arg_max(duration, ts) FILTER (WHERE job = 'bronze_ingestion') AS bronze_duration_seconds,
+    arg_max(duration, ts) FILTER (WHERE job = 'silver_transform') AS silver_duration_seconds,
+    arg_max(duration, ts) FILTER (WHERE job = 'gold_aggregation') AS gold_duration_seconds,
+    MAX(ts) FILTER (WHERE job = 'silver_transform') AS silver_pushed_at,
+    MAX(ts) FILTER (WHERE job = 'gold_aggregation') AS gold_pushed_at,
+    CAST(COUNT(DISTINCT job) AS INTEGER) AS stages_pushed
+  FROM assigned GROUP BY instance, run_start
+)
+SELECT *, CASE WHEN bronze_duration_seconds IS NULL THEN 'bronze' WHEN silver_pushed_at IS NULL THEN 'silver'
+  WHEN gold_pushed_at IS NULL THEN 'gold' END AS stopped_before
+FROM runs
+"""
+
+
 def _windowed(size_s: int, slide_s: int, where: str = "TRUE") -> str:
     """Unique requests, each repeated once per sliding window that holds it."""
     per = size_s // slide_s

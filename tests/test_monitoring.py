@@ -251,3 +251,53 @@ def test_window_size_bound_covers_every_window(spark, size_s, slide_s):
     )
     bound = mon.window_size_bound(df, size_s, slide_s)
     assert true_max <= bound == with_copies
+
+
+
+def timeline_brute(rows):
+    """Each push joins the latest bronze push at or before it, per instance."""
+    gauges = {"bronze_ingestion": "bronze_duration_seconds", "silver_transform": "silver_duration_seconds", "gold_aggregation": "gold_duration_seconds"}
+    pushes = {}
+    for ts, job, inst, metric, value in rows:
+        if gauges.get(job) == metric:
+            key = (inst, job, ts)
+            pushes[key] = max(pushes.get(key, value), value)
+    runs = {}
+    for (inst, job, ts), dur in pushes.items():
+        starts = [t for (i, j, t) in pushes if i == inst and j == "bronze_ingestion" and t <= ts]
+        start = max(starts) if starts else None
+        runs.setdefault((inst, start), {})[job] = max(runs.get((inst, start), {}).get(job, (ts, dur)), (ts, dur))
+    return runs
+
+
+def test_stage_run_timeline_matches_brute_force(spark):
+    day = datetime(2024, 1, 1, 23, 50, tzinfo=UTC)
+    rows = []
+
+    def push(at, job, metric, value, inst="a"):
+        rows.append((at, job, inst, metric, value))
+
+    # A run across midnight, a run whose gold failed, a run whose silver failed,
+    # a day with no bronze push of its own, and a late-arriving copy.
+    push(day, "bronze_ingestion", "bronze_duration_seconds", 30.0)
+    push(day, "bronze_ingestion", "bronze_rows_written", 100.0)
+    push(day + timedelta(minutes=15), "silver_transform", "silver_duration_seconds", 50.0)
+    push(day + timedelta(minutes=20), "gold_aggregation", "gold_duration_seconds", 70.0)
+    push(day + timedelta(hours=3), "bronze_ingestion", "bronze_duration_seconds", 31.0)
+    push(day + timedelta(hours=3, minutes=2), "silver_transform", "silver_duration_seconds", 51.0)
+    push(day + timedelta(hours=5), "bronze_ingestion", "bronze_duration_seconds", 32.0)
+    push(day + timedelta(days=2), "silver_transform", "silver_duration_seconds", 52.0)
+    push(day + timedelta(hours=5), "bronze_ingestion", "bronze_duration_seconds", 32.0)
+    push(day + timedelta(minutes=1), "bronze_ingestion", "bronze_duration_seconds", 33.0, inst="b")
+    out = mon.stage_run_timeline(spark.createDataFrame(rows, SAMPLES)).collect()
+    want = timeline_brute(rows)
+    assert len(out) == len(want)
+    for r in out:
+        start = r.run_start.replace(tzinfo=UTC) if r.run_start else None
+        stages = want[(r.instance, start)]
+        assert r.bronze_duration_seconds == stages.get("bronze_ingestion", (None, None))[1]
+        assert r.silver_duration_seconds == stages.get("silver_transform", (None, None))[1]
+        assert r.gold_duration_seconds == stages.get("gold_aggregation", (None, None))[1]
+        assert r.stages_pushed == len(stages)
+    stops = sorted((r.instance, r.stopped_before or "") for r in out)
+    assert stops == [("a", ""), ("a", "gold"), ("a", "gold"), ("b", "silver")]
