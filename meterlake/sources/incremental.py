@@ -34,7 +34,9 @@ def raw_files(spark: SparkSession, folder: str) -> dict[str, str]:
     missing or holds no Parquet file yet lists nothing.
     """
     try:
-        paths = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder).inputFiles()
+        # Any schema will do for a listing; giving one spares reading a footer.
+        reader = spark.read.schema("listing_only string").option("pathGlobFilter", "*.parquet")
+        paths = reader.parquet(folder).inputFiles()
     except AnalysisException:
         return {}
     return {file_name_of(p): p for p in paths}
