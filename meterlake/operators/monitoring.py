@@ -120,6 +120,43 @@ STAGE_DURATIONS: tuple[tuple[str, str], ...] = (
 )
 
 
+def stage_pushes(samples: DataFrame) -> DataFrame:
+    """One row per stage push: ``instance, job, ts, duration`` from the stage's own duration gauge."""
+    own_gauge = reduce(
+        lambda a, b: a | b, [(F.col("job") == job) & (F.col("metric") == gauge) for job, gauge in STAGE_DURATIONS]
+    )
+    return samples.where(own_gauge).groupBy("instance", "job", "ts").agg(F.max("value").alias("duration"))
+
+
+def stage_duration_trend(samples: DataFrame, days: int = 7) -> DataFrame:
+    """Each stage push with the median and count of its stage's durations over the last ``days`` days.
+
+    The look-back is [ts - days, ts] for the same deployment and stage. Rows
+    are placed in buckets of ``days`` days, each also copied into the next
+    bucket, so every look-back lies inside one bucket of two spans' pushes:
+    a window partition never holds more than that, whatever the history.
+    """
+    span_s = int(days) * 86400
+    home = F.floor(F.unix_seconds("ts") / F.lit(span_s)).cast("bigint")
+    spread = (
+        stage_pushes(samples)
+        .withColumns({"home": home, "t_us": F.unix_micros("ts")})
+        .withColumn("bucket", F.explode(F.array(F.col("home"), F.col("home") + 1)))
+    )
+    back = Window.partitionBy("instance", "job", "bucket").orderBy("t_us").rangeBetween(-span_s * 1_000_000, 0)
+    rolled = spread.select(
+        "instance",
+        "job",
+        "ts",
+        "home",
+        "bucket",
+        F.col("duration").alias("duration_seconds"),
+        F.percentile("duration", 0.5).over(back).alias("median_seconds"),
+        F.count(F.lit(1)).over(back).alias("runs"),
+    )
+    return rolled.where(F.col("bucket") == F.col("home")).drop("home", "bucket")
+
+
 def stage_run_timeline(samples: DataFrame) -> DataFrame:
     """One row per deployment and run: each stage's duration and push time, and where it stopped.
 
@@ -132,10 +169,7 @@ def stage_run_timeline(samples: DataFrame) -> DataFrame:
     pushed nothing (a failed stage pushes nothing, nor do the stages after it).
     """
     bronze_job = STAGE_DURATIONS[0][0]
-    own_gauge = reduce(
-        lambda a, b: a | b, [(F.col("job") == job) & (F.col("metric") == gauge) for job, gauge in STAGE_DURATIONS]
-    )
-    pushes = samples.where(own_gauge).groupBy("instance", "job", "ts").agg(F.max("value").alias("duration"))
+    pushes = stage_pushes(samples)
     is_bronze = F.col("job") == F.lit(bronze_job)
     marked = pushes.withColumns(
         {

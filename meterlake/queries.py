@@ -371,6 +371,11 @@ def stage_run_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.stage_run_timeline(SourceTables(spark, source_dir).stage_metrics())
 
 
+def stage_duration_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stage push with its stage's median duration over the preceding seven days."""
+    return monitoring.stage_duration_trend(SourceTables(spark, source_dir).stage_metrics())
+
+
 def request_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests per second over one-minute windows sliding by 15 s."""
     return monitoring.request_rate(SourceTables(spark, source_dir).requests())

@@ -469,6 +469,22 @@ FROM runs
 """
 
 
+STAGE_DURATION_TREND_SQL = """
+WITH pushes AS (
+  SELECT instance, job, ts, MAX(value) AS duration FROM stage_metrics
+  WHERE (job = 'bronze_ingestion' AND metric = 'bronze_duration_seconds')
+     OR (job = 'silver_transform' AND metric = 'silver_duration_seconds')
+     OR (job = 'gold_aggregation' AND metric = 'gold_duration_seconds')
+  GROUP BY instance, job, ts
+)
+SELECT instance, job, ts, duration AS duration_seconds,
+  CAST(quantile_cont(duration, 0.5) OVER back AS DOUBLE) AS median_seconds,
+  COUNT(*) OVER back AS runs
+FROM pushes
+WINDOW back AS (PARTITION BY instance, job ORDER BY ts RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+
 def _windowed(size_s: int, slide_s: int, where: str = "TRUE") -> str:
     """Unique requests, each repeated once per sliding window that holds it."""
     per = size_s // slide_s

@@ -301,3 +301,24 @@ def test_stage_run_timeline_matches_brute_force(spark):
         assert r.stages_pushed == len(stages)
     stops = sorted((r.instance, r.stopped_before or "") for r in out)
     assert stops == [("a", ""), ("a", "gold"), ("a", "gold"), ("b", "silver")]
+
+
+
+def test_stage_duration_trend_matches_brute_force(spark):
+    rng = random.Random(9)
+    rows = []
+    for i in range(120):
+        at = T0 + timedelta(hours=rng.uniform(0, 24 * 40))
+        rows.append((at, "silver_transform", rng.choice(["a", "b"]), "silver_duration_seconds", round(rng.uniform(10, 500), 3)))
+    rows.append((T0 + timedelta(days=7), "silver_transform", "a", "silver_duration_seconds", 1.0))
+    rows.append((T0, "silver_transform", "a", "silver_duration_seconds", 2.0))
+    out = mon.stage_duration_trend(spark.createDataFrame(rows, SAMPLES)).collect()
+    pushes = {}
+    for ts, job, inst, metric, value in rows:
+        pushes[(inst, ts)] = max(pushes.get((inst, ts), value), value)
+    assert len(out) == len(pushes)
+    for r in out:
+        at = r.ts.replace(tzinfo=UTC)
+        window = [v for (inst, ts), v in pushes.items() if inst == r.instance and at - timedelta(days=7) <= ts <= at]
+        assert r.runs == len(window)
+        assert r.median_seconds == pytest.approx(interpolated(window, 0.5))
