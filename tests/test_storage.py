@@ -253,3 +253,12 @@ def test_file_stream_stopped_after_one_batch_resumes_exactly(spark, scratch):
     stored = lake.read("bronze", "yellow_taxi")
     assert stored.count() == total
     assert stored.select("source_file").distinct().count() == 3
+
+
+def test_unknown_write_modes_are_refused_before_writing(spark, scratch):
+    lake = Lake(spark, scratch)
+    with pytest.raises(ValueError):
+        lake.write(trips(spark, trip()), "bronze", "t", mode="merge")
+    assert not lake.exists("bronze", "t")
+    with pytest.raises(ValueError):
+        write_mart(trips(spark, trip()), derby(), "gold_t", mode="upsert")
