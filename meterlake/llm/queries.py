@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.llm import decontaminate, language, mixing, near_dups, token_counts, token_store
+from meterlake.llm import decontaminate, fingerprints, language, line_dedup, mixing, near_dups, secrets, token_counts, token_store, web_archive
 from meterlake.session import run_dir
 
 
@@ -49,3 +49,24 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of copies and near copies of every document."""
     return near_dups.near_duplicate_classes(_table(spark, folder, "documents")).drop("node")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document that others hold as well, and what is left without them."""
+    return line_dedup.line_report(_table(spark, folder, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """A fingerprint of every document, compared with that of an edited text and of the next document."""
+    return fingerprints.fingerprint_report(_table(spark, folder, "documents"))
+
+
+def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds parts of credentials."""
+    return secrets.secret_report(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Web pages written to archive packages in the shared folder and read back."""
+    path = run_dir(spark, "packages")
+    return web_archive.read_packages(web_archive.write_packages(_table(spark, folder, "pages"), path), path)
