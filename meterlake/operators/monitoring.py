@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.labels import band
-from meterlake.operators.quantiles import IN_MEMORY_MAX, exact_quantiles
+from meterlake.operators.quantiles import exact_quantiles
 from meterlake.session import materialize
 
 # --- stage gauges -----------------------------------------------------------
@@ -234,9 +234,12 @@ def stage_health_board(latest: DataFrame) -> DataFrame:
 # --- API requests -----------------------------------------------------------
 
 
-def unique_requests(requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request id; repeated deliveries are whole-row copies."""
-    return requests.dropDuplicates([key])
+def unique_requests(requests: DataFrame, *columns: str, key: str = "request_id") -> DataFrame:
+    """The given columns once per request id; repeated deliveries are whole-row copies.
+
+    Grouping by the few columns a report needs keeps the aggregate hash-based, texts included.
+    """
+    return requests.select(key, *columns).distinct()
 
 
 def _seconds(n: int) -> str:
@@ -248,6 +251,11 @@ def with_window(df: DataFrame, size_s: int, slide_s: int, ts: str = "ts") -> Dat
     return df.withColumn("window", F.window(ts, _seconds(size_s), _seconds(slide_s)))
 
 
+def with_slice(df: DataFrame, size_s: int, slide_s: int, ts: str = "ts") -> DataFrame:
+    """Each row with the start of its ``slice``, the longest span that no sliding window cuts."""
+    return df.withColumn("slice", F.window(ts, _seconds(math.gcd(int(size_s), int(slide_s)))).start)
+
+
 def _window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
@@ -258,11 +266,14 @@ def request_rate(
     slide_s: int = 15,
     labels: Sequence[str] = ("method", "handler", "status_code"),
 ) -> DataFrame:
-    """Requests and requests per second per sliding window and label set."""
+    """Requests and requests per second per sliding window and label set.
+
+    Requests are counted per slice first; only the counts are then copied into the windows that hold the slice.
+    """
+    slices = with_slice(unique_requests(requests, "ts", *labels), size_s, slide_s)
+    slices = slices.groupBy("slice", *labels).agg(F.count(F.lit(1)).alias("requests"))
     counted = (
-        with_window(unique_requests(requests), size_s, slide_s)
-        .groupBy("window", *labels)
-        .agg(F.count(F.lit(1)).alias("requests"))
+        with_window(slices, size_s, slide_s, "slice").groupBy("window", *labels).agg(F.sum("requests").alias("requests"))
     )
     return counted.select(
         *_window_bounds(),
@@ -273,12 +284,14 @@ def request_rate(
 
 
 def error_rate(requests: DataFrame, size_s: int = 300, slide_s: int = 15) -> DataFrame:
-    """All requests, 5xx responses and their percentage per sliding window."""
+    """All requests, 5xx responses and their percentage per sliding window, counted per slice first."""
     is_error = F.col("status_code").between(500, 599)
+    slices = with_slice(unique_requests(requests, "ts", "status_code"), size_s, slide_s).groupBy("slice")
+    slices = slices.agg(F.count(F.lit(1)).alias("requests"), F.count_if(is_error).alias("errors"))
     counted = (
-        with_window(unique_requests(requests), size_s, slide_s)
+        with_window(slices, size_s, slide_s, "slice")
         .groupBy("window")
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(is_error).alias("errors"))
+        .agg(F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
     )
     pct = F.col("errors").cast("double") * F.lit(100.0) / F.col("requests").cast("double")
     return counted.select(*_window_bounds(), "requests", "errors", pct.alias("error_rate_pct"))
@@ -295,33 +308,21 @@ def api_error_bands(rates: DataFrame) -> DataFrame:
 QUANTILES = (0.5, 0.95)
 
 
-def window_size_bound(requests: DataFrame, size_s: int, slide_s: int, ts: str = "ts") -> int:
-    """An upper bound on the rows of any sliding window, from one cheap pass.
+def _sliding_quantiles(requests: DataFrame, size_s: int, slide_s: int, labels: Sequence[str] = ()) -> DataFrame:
+    """Exact QUANTILES of the durations per sliding window and label set."""
+    timed = unique_requests(requests, "ts", "duration_seconds", *labels)
+    width = F.expr(f"INTERVAL {math.gcd(int(size_s), int(slide_s))} SECONDS")
+    bounds = ["window_start", "window_end"]
 
-    Rows are counted per bucket of ``gcd(size, slide)`` seconds (combined
-    map-side, repeats included, so the count can only be too high); each
-    bucket lies wholly inside the windows that hold it, so a window's count
-    is the sum over its buckets.
-    """
-    width = math.gcd(int(size_s), int(slide_s))
-    per_window = size_s // width
-    step = slide_s // width
-    bucket = F.floor(F.unix_seconds(F.col(ts)) / F.lit(width)).cast("bigint")
-    counts = requests.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("c"))
-    # A window starts at a multiple of the slide; the buckets it holds are start_b .. start_b + per_window - 1.
-    starts = counts.select(
-        F.explode(
-            F.sequence(
-                F.floor((F.col("b") - F.lit(per_window - 1)) / F.lit(step)) * F.lit(step),
-                F.col("b"),
-                F.lit(step).cast("bigint"),
-            )
-        ).alias("start_b"),
-        "b",
-        "c",
-    ).where((F.col("start_b") <= F.col("b")) & (F.col("b") < F.col("start_b") + F.lit(per_window)))
-    largest = starts.groupBy("start_b").agg(F.sum("c").alias("n")).agg(F.max("n")).first()[0]
-    return int(largest or 0)
+    def widen(counts: DataFrame) -> DataFrame:
+        return with_window(counts, size_s, slide_s, "slice").select(*_window_bounds(), *labels, "range", "c")
+
+    def narrow(windows: DataFrame) -> DataFrame:
+        return windows.withColumn("slice", F.explode(F.sequence("window_start", F.col("window_end") - width, width)))
+
+    return exact_quantiles(
+        with_slice(timed, size_s, slide_s), [*bounds, *labels], "duration_seconds", QUANTILES, ["slice", *labels], widen, narrow
+    )
 
 
 def latency_quantiles(
@@ -330,27 +331,20 @@ def latency_quantiles(
     slide_s: int = 15,
     exact: bool = True,
     accuracy: int = 10_000,
-    in_memory_max: int = IN_MEMORY_MAX,
 ) -> DataFrame:
     """Median and 95th-percentile duration per sliding window, over non-null durations.
 
     ``exact`` interpolates linearly at position ``1 + q (n - 1)`` of the
     sorted durations (see :func:`meterlake.operators.quantiles.exact_quantiles`,
-    which keeps a window in one reducer only when its size is checked to be
-    small and otherwise selects the order statistics by distributed histogram
-    narrowing). Otherwise ``percentile_approx`` returns a duration of the
+    which never holds a window's durations together). Otherwise ``percentile_approx`` returns a duration of the
     window whose rank is within ``n / accuracy`` of ``q n``, from a sketch of
     bounded size that merges map-side.
     """
-    timed = unique_requests(requests).where(F.col("duration_seconds").isNotNull())
-    windowed = with_window(timed, size_s, slide_s).select(*_window_bounds(), "duration_seconds")
     if exact:
-        bound = window_size_bound(requests.where(F.col("duration_seconds").isNotNull()), size_s, slide_s)
-        grouped = exact_quantiles(
-            windowed, ["window_start", "window_end"], "duration_seconds", QUANTILES, in_memory_max, size_bound=bound
-        )
-        grouped = grouped.withColumnRenamed("n", "requests")
+        grouped = _sliding_quantiles(requests, size_s, slide_s).withColumnRenamed("n", "requests")
     else:
+        timed = unique_requests(requests, "ts", "duration_seconds").where(F.col("duration_seconds").isNotNull())
+        windowed = with_window(timed, size_s, slide_s).select(*_window_bounds(), "duration_seconds")
         qs = F.array(*[F.lit(q) for q in QUANTILES])
         grouped = windowed.groupBy("window_start", "window_end").agg(
             F.count(F.lit(1)).alias("requests"),
@@ -369,18 +363,14 @@ def latency_by_route(
     requests: DataFrame,
     size_s: int = 300,
     slide_s: int = 15,
-    in_memory_max: int = IN_MEMORY_MAX,
 ) -> DataFrame:
     """Exact median and 95th-percentile duration per sliding window and route (handler).
 
     Shows which route drives a slow period. Routes compare exactly as
     received; the quantiles are those of :func:`latency_quantiles`.
     """
-    timed = unique_requests(requests).where(F.col("duration_seconds").isNotNull())
-    windowed = with_window(timed, size_s, slide_s).select(*_window_bounds(), "handler", "duration_seconds")
     keys = ["window_start", "window_end", "handler"]
-    bound = window_size_bound(requests.where(F.col("duration_seconds").isNotNull()), size_s, slide_s)
-    grouped = exact_quantiles(windowed, keys, "duration_seconds", QUANTILES, in_memory_max, size_bound=bound)
+    grouped = _sliding_quantiles(requests, size_s, slide_s, ["handler"])
     return grouped.select(
         *keys,
         F.col("n").alias("requests"),

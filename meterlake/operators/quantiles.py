@@ -1,48 +1,46 @@
-"""Exact quantiles per group that never gather a large group in one task.
+"""Exact quantiles per group without holding a group's values together.
 
 For the sorted values v1..vn of a group, quantile q is the value at 0-based
 position ``q (n - 1)``, interpolated linearly between its neighbours (the
 definition of Spark's ``percentile``).
 
-Groups are first counted (map-side combined). Groups of at most
-``in_memory_max`` values go to Spark's ``percentile``, whose reducer keeps a
-group's distinct values, which that bound caps. Larger ("hot") groups never
-meet a shuffle keyed by group: their few order statistics (two ranks per
-quantile) are found by histogram narrowing, exact and distributed:
-
-1. Each (hot group, rank) starts with the range [min, max] of its group.
-2. A pass splits every open range into ``buckets`` equal-width buckets and
-   counts values per bucket, combined map-side, so only partial counts are
-   shuffled. A running sum over at most ``buckets`` rows per (group, rank)
-   finds the bucket holding the rank; its exact min and max become the next
-   range, and the values below it are added to the rank's offset.
-3. A range with at most ``in_memory_max`` candidates (or a single value) is
-   finished by sorting just those candidates.
-
-Hot groups number at most (rows / ``in_memory_max``), so their key and state
-tables are broadcast after a size check; every pass cuts lineage with a
-reliable checkpoint of the small state (:func:`meterlake.session.materialize`). After ``max_passes`` any range left
-is finished by sorting its candidates, which stays exact.
+Equal values are counted first, map-side. The counts are added up on a grid of
+value ranges shared by all groups, and a running sum over a group's few ranges
+tells which of them hold the wanted ranks. Only the values in those ranges are
+then put in order. Every step is a grouped sum or a sorted running sum, which
+spills when it must, so one group may hold any share of the rows, and any number
+of them may be equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlake.operators.enrich import fits_broadcast
 from meterlake.session import materialize
 
-IN_MEMORY_MAX = 200_000
-BUCKETS = 4096
-MAX_PASSES = 16
-BROADCAST_STATE_MAX = 1_000_000
+#: Ranges per doubling of a value, and the value below which ranges are no longer split.
+STEPS, FINEST = 32, 1e-6
 
 
-def _small(df: DataFrame, max_rows: int = BROADCAST_STATE_MAX) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def value_range(value: Column) -> Column:
+    """The number of the range a value falls in, in the order of the values; NaN comes last."""
+    steps = F.least(F.log2(F.abs(value) / F.lit(FINEST) + 1) * STEPS, F.lit(1e6))
+    return F.when(F.isnan(value), F.lit(1 << 40)).otherwise(F.signum(value).cast("long") * F.floor(steps))
+
+
+def _ranks(n: Column, quantiles: Sequence[float]) -> list[tuple[Column, Column, Column]]:
+    """Position of each quantile and the 1-based ranks on either side of it."""
+    positions = [(n - 1).cast("double") * F.lit(float(q)) for q in quantiles]
+    return [(p, F.floor(p).cast("long") + 1, F.ceil(p).cast("long") + 1) for p in positions]
+
+
+def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
+    return reduce(operator.and_, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
 def exact_quantiles(
@@ -50,134 +48,39 @@ def exact_quantiles(
     keys: Sequence[str],
     value: str,
     quantiles: Sequence[float],
-    in_memory_max: int = IN_MEMORY_MAX,
-    buckets: int = BUCKETS,
-    max_passes: int = MAX_PASSES,
-    size_bound: int | None = None,
+    cells: Sequence[str] | None = None,
+    widen: Callable[[DataFrame], DataFrame] = lambda counts: counts,
+    narrow: Callable[[DataFrame], DataFrame] = lambda groups: groups,
 ) -> DataFrame:
     """``keys..., n, q`` with ``q`` the array of exact quantiles in order, one row per group.
 
-    Null values are skipped; NaN sorts above every number. ``size_bound``, an
-    upper bound on every group's size known to the caller, skips the
-    counting pass when it is within ``in_memory_max``.
+    Null values are skipped; NaN sorts above every number. Where groups overlap, as
+    sliding windows do, rows carry the keys of disjoint ``cells``; ``widen`` gives
+    counts per cell the keys of all groups that hold it, and ``narrow`` gives groups
+    the keys of their cells. Values are then kept once, whatever the overlap.
     """
-    data = df.select(*keys, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    if size_bound is not None and size_bound <= in_memory_max:
-        return data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("v"), qs).alias("q"))
-    stats = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.isnan("v")).alias("n_nan"),
-        F.min(F.when(~F.isnan("v"), F.col("v"))).alias("low"),
-        F.max(F.when(~F.isnan("v"), F.col("v"))).alias("high"),
-    )
-    hot = materialize(stats.where(F.col("n") > in_memory_max))
-    if hot.isEmpty():
-        return data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("v"), qs).alias("q"))
-    hot_keys = _small(hot.select(*keys))
-    cool = data.join(hot_keys, list(keys), "left_anti")
-    cool_q = cool.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(F.col("v"), qs).alias("q"))
-    hot_data = data.join(hot_keys, list(keys), "left_semi")
-    return cool_q.unionByName(_by_narrowing(hot_data, hot, keys, quantiles, in_memory_max, buckets, max_passes))
-
-
-def _by_narrowing(
-    data: DataFrame,
-    stats: DataFrame,
-    keys: Sequence[str],
-    quantiles: Sequence[float],
-    in_memory_max: int,
-    buckets: int,
-    max_passes: int,
-) -> DataFrame:
-    numbers = data.where(~F.isnan("v"))
-    positions = stats.select(
-        *keys,
-        "n",
-        "n_nan",
-        F.posexplode(F.array(*[F.lit(float(q)) for q in quantiles])).alias("qi", "qv"),
-    ).withColumn("pos", (F.col("n") - 1).cast("double") * F.col("qv"))
-    ranks = (
-        positions.select(
-            *keys,
-            "n",
-            "n_nan",
-            F.explode(
-                F.array_distinct(F.array((F.floor("pos") + 1).cast("bigint"), (F.ceil("pos") + 1).cast("bigint")))
-            ).alias("rank"),
-        )
-        .distinct()
-        .join(stats.select(*keys, "low", "high"), list(keys))
-    )
-    n_numbers = F.col("n") - F.col("n_nan")
-    state = ranks.where(F.col("rank") <= n_numbers).select(
-        *keys, "rank", "low", "high", F.lit(0).cast("bigint").alias("below"), n_numbers.alias("inside")
-    )
-    # Ranks past the group's numbers fall on NaN.
-    found = ranks.where(F.col("rank") > n_numbers).select(*keys, "rank", F.lit(float("nan")).alias("v"))
-
-    for step in range(max_passes + 1):
-        state = materialize(state)
-        last = step == max_passes
-        done = F.lit(last) | (F.col("inside") <= in_memory_max) | (F.col("low") == F.col("high"))
-        finish = state.where(done)
-        found = materialize(found.unionByName(_select_small(numbers, finish, keys)))
-        state = state.where(~done)
-        if last or state.isEmpty():
-            break
-        state = _narrow(numbers, state, keys, buckets)
-
-    return _interpolate(positions, found, keys)
-
-
-def _candidates(numbers: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Values inside each open range; the state is broadcast, so rows stay in their tasks."""
-    joined = numbers.join(_small(state), list(keys), "inner")
-    return joined.where(F.col("v").between(F.col("low"), F.col("high")))
-
-
-def _select_small(numbers: DataFrame, finish: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rank's value among the few candidates of each finished range."""
-    cands = _candidates(numbers, finish, keys)
-    picked = cands.groupBy(*keys, "rank", "below").agg(F.sort_array(F.collect_list("v")).alias("vs"))
-    offset = (F.col("rank") - F.col("below")).cast("int")
-    return picked.select(*keys, "rank", F.element_at("vs", offset).alias("v"))
-
-
-def _narrow(numbers: DataFrame, state: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    """One histogram pass: each open range shrinks to the bucket holding its rank."""
-    cands = _candidates(numbers, state, keys)
-    width = F.col("high") - F.col("low")
-    raw_bucket = F.floor((F.col("v") - F.col("low")) / width * F.lit(float(buckets)))
-    bucket = F.when(width > 0, F.least(raw_bucket, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    hist = cands.groupBy(*keys, "rank", "below", bucket.alias("b")).agg(
-        F.count(F.lit(1)).alias("c"), F.min("v").alias("b_low"), F.max("v").alias("b_high")
-    )
-    running = Window.partitionBy(*keys, "rank").orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("through", F.col("below") + F.sum("c").over(running))
-    hit = cum.where((F.col("through") - F.col("c") < F.col("rank")) & (F.col("rank") <= F.col("through")))
-    return hit.select(
-        *keys,
-        "rank",
-        F.col("b_low").alias("low"),
-        F.col("b_high").alias("high"),
-        (F.col("through") - F.col("c")).alias("below"),
-        F.col("c").alias("inside"),
-    )
-
-
-def _interpolate(positions: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lo = found.select(*keys, F.col("rank").alias("lo_rank"), F.col("v").alias("lo_v"))
-    hi = found.select(*keys, F.col("rank").alias("hi_rank"), F.col("v").alias("hi_v"))
-    at = (
-        positions.withColumn("lo_rank", (F.floor("pos") + 1).cast("bigint"))
-        .withColumn("hi_rank", (F.ceil("pos") + 1).cast("bigint"))
-        .join(lo, [*keys, "lo_rank"])
-        .join(hi, [*keys, "hi_rank"])
-    )
-    lower, upper = F.floor("pos"), F.ceil("pos")
-    mixed = (upper - F.col("pos")) * F.col("lo_v") + (F.col("pos") - lower) * F.col("hi_v")
-    same = (F.col("lo_rank") == F.col("hi_rank")) | (F.col("lo_v") == F.col("hi_v"))
-    per_q = at.select(*keys, "n", "qi", F.when(same, F.col("lo_v")).otherwise(mixed).alias("qval"))
-    ordered = F.array_sort(F.collect_list(F.struct("qi", "qval")))
-    return per_q.groupBy(*keys, "n").agg(F.transform(ordered, lambda s: s["qval"]).alias("q"))
+    cells = list(cells or keys)
+    values = df.select(*cells, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    values = materialize(values.groupBy(*cells, "v").agg(F.count(F.lit(1)).alias("c")).withColumn("range", value_range(F.col("v"))))
+
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = widen(values.groupBy(*cells, "range").agg(F.sum("c").alias("c"))).groupBy(*keys, "range").agg(F.sum("c").alias("c"))
+    ranges = ranges.withColumns({"n": F.sum("c").over(group), "through": F.sum("c").over(upto)})
+    ranks = F.array_distinct(F.array(*[r for _, low, high in _ranks(F.col("n"), quantiles) for r in (low, high)]))
+    inside = F.filter(ranks, lambda r: (r > F.col("through") - F.col("c")) & (r <= F.col("through")))
+    wanted = ranges.select(*keys, "range", "n", (F.col("through") - F.col("c")).alias("below"), inside.alias("ranks")).where(F.size("ranks") > 0)
+
+    places = narrow(wanted)
+    near = places.join(values, _same(places, values, [*cells, "range"])).select(*[places[c] for c in keys], places["range"], "n", "below", "ranks", "v", "c")
+    near = near.groupBy(*keys, "range", "n", "below", "ranks", "v").agg(F.sum("c").alias("c"))
+    order = Window.partitionBy(*keys, "range").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = near.withColumn("through", F.col("below") + F.sum("c").over(order))
+    hit = F.filter("ranks", lambda r: (r > F.col("through") - F.col("c")) & (r <= F.col("through")))
+    found = near.select(*keys, "n", "v", F.explode(hit).alias("rank")).groupBy(*keys, "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
+
+    def between(position: Column, low: Column, high: Column) -> Column:
+        a, b = F.element_at("at", low), F.element_at("at", high)
+        return F.when((low == high) | (a == b), a).otherwise((F.ceil(position) - position) * a + (position - F.floor(position)) * b)
+
+    return found.select(*keys, "n", F.array(*[between(*r) for r in _ranks(F.col("n"), quantiles)]).alias("q"))

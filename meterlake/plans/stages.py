@@ -33,9 +33,9 @@ from meterlake.schema import (
     ZONE_COLUMNS,
 )
 from meterlake.sources.files import scan_trip_files, scan_zone_csv
-from meterlake.sources.incremental import ingest_new_files
 from meterlake.sources.jdbc import JdbcTarget, write_mart
 from meterlake.sources.lake import Lake, written
+from meterlake.streaming.ingest import ingest_trip_files
 
 log = logging.getLogger(__name__)
 
@@ -72,13 +72,13 @@ def bronze_stage(
     """Load raw trip files and the zone CSV, stamp lineage, store both bronze tables.
 
     With ``incremental`` only files not loaded before are appended (see
-    :mod:`meterlake.sources.incremental`); otherwise every file is written in
+    :mod:`meterlake.streaming.ingest`); otherwise every file is written in
     ``mode``. Zones are small and always replaced in full when incremental.
     """
     started = time.monotonic()
     stamp = stamp or RunStamp()
     if incremental:
-        trips_written = ingest_new_files(spark, lake, raw_folder, stamp)
+        trips_written = ingest_trip_files(spark, lake, raw_folder, stamp)
         zone_mode = "overwrite"
     else:
         trips = audit_stamp(scan_trip_files(spark, raw_folder), stamp)
@@ -122,7 +122,7 @@ def silver_stage(
     counts = {k: int(v or 0) for k, v in split.get.items()}
     silver_written = lake.write(silver_trips(bronze, zones, rules), *SILVER_TRIPS, mode=mode)
     total = counts.get("total_records", 0)
-    rate = (counts.get("invalid_records", 0) / total * 100.0) if total else 0.0
+    rate = (rejected_written / total * 100.0) if total else 0.0
     figures = {**{k: float(v) for k, v in counts.items()}, "invalid_rate_pct": rate}
     log.info("silver split: %s", figures)
     push_gauges(

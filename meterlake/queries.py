@@ -40,6 +40,10 @@ class SourceTables:
         """The last path segment of table ``name``."""
         return self.path(name).rsplit("/", 1)[-1]
 
+    def stream_path(self, name: str) -> str:
+        """A pattern that finds table ``name`` for a file stream, be it one file or a folder of files."""
+        return f"{self.path(name)[:-1]}[t]"
+
     def read(self, name: str) -> DataFrame:
         """Table ``name`` as a Parquet scan."""
         return self.spark.read.parquet(self.path(name))
@@ -425,12 +429,11 @@ def _request_stream(spark: SparkSession, source_dir: str, metric: str, work_root
     return request_stream.maintain(
         spark,
         metric,
-        source_dir,
+        tables.stream_path("api_requests"),
         tables.requests().schema,
         sink,
         checkpoint,
         allowance,
-        file_glob="api_requests.parquet",
     )
 
 
@@ -460,7 +463,7 @@ def stage_gauge_latest_stream(spark: SparkSession, source_dir: str, work_root: s
     tables = SourceTables(spark, source_dir)
     sink, checkpoint = _stream_dirs(spark, work_root, "gauge_latest")
     return gauge_stream.maintain_gauge_latest(
-        spark, source_dir, tables.stage_metrics().schema, sink, checkpoint, file_glob="stage_metrics.parquet"
+        spark, tables.stream_path("stage_metrics"), tables.stage_metrics().schema, sink, checkpoint
     )
 
 

@@ -22,6 +22,10 @@ class SchemaMismatchError(ValueError):
     """An appended batch does not have the stored table's columns and types."""
 
 
+class StreamedTableError(ValueError):
+    """A table written by a file stream takes new rows from that stream only."""
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
@@ -53,6 +57,12 @@ class Lake:
         """True when the table has been written."""
         return self.schema(layer, name) is not None
 
+    def is_streamed(self, layer: str, name: str) -> bool:
+        """True when a file stream wrote the table; readers then see only the files in its log."""
+        jvm = self.spark.sparkContext._jvm
+        log = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, name)}/_spark_metadata")
+        return log.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(log)
+
     def _write(self, df: DataFrame, layer: str, name: str, mode: str) -> int:
         obs = Observation(f"rows_{layer}_{name}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -70,8 +80,11 @@ class Lake:
         """Add ``df`` to the table and return the rows written; a missing table is created.
 
         With ``check_schema`` a batch whose column names, order or types
-        differ from the stored table is refused before anything is written.
+        differ from the stored table is refused before anything is written,
+        and so is any batch for a table that a file stream writes.
         """
+        if self.is_streamed(layer, name):
+            raise StreamedTableError(f"{layer}/{name} is written by a file stream; readers would not see appended rows")
         if check_schema:
             stored = self.schema(layer, name)
             if stored is not None and _shape(stored) != _shape(df.schema):

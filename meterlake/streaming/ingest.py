@@ -5,10 +5,13 @@ Parquet file sink commits each micro-batch exactly once through its own
 log, so a run killed midway and restarted neither loses nor repeats rows.
 The checkpoint lives inside the bronze table folder (a ``_``-prefixed
 folder that table scans skip), so table and progress move together.
+This is the only way that single files are added to bronze trips: files are
+known by their full paths, and readers see whole committed batches only.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,12 +36,14 @@ def start_trip_file_ingest(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Start appending new raw files to bronze trips.
+    """Start appending new raw files, those in subfolders included, to bronze trips.
 
+    Files count as new however old their time stamps are.
     With ``available_now`` the run processes every file present and stops;
     otherwise it keeps running, looking for new files every ``interval``.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    reader = reader.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stamped = audit_stamp(reader.parquet(raw_folder), stamp)
@@ -57,6 +62,17 @@ def ingest_trip_files(
     raw_folder: str,
     stamp: RunStamp | None = None,
     max_files_per_trigger: int | None = None,
-) -> None:
-    """One run: process all files present, then return."""
-    start_trip_file_ingest(spark, lake, raw_folder, stamp, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+) -> int:
+    """One run: process all files present, then return the rows added.
+
+    A folder that is missing or holds no Parquet file adds nothing and makes no table.
+    """
+    try:
+        listing = spark.read.schema("listing_only string").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+        if not listing.parquet(raw_folder).inputFiles():
+            return 0
+    except AnalysisException:
+        return 0
+    run = start_trip_file_ingest(spark, lake, raw_folder, stamp, max_files_per_trigger=max_files_per_trigger)
+    run.awaitTermination()
+    return sum(progress["numInputRows"] for progress in run.recentProgress)

@@ -149,12 +149,11 @@ def timed_groups(rows):
     return {k[0]: [r[5] for r in v] for k, v in brute(timed, 300, 15, lambda r: ()).items()}
 
 
-@pytest.mark.parametrize("in_memory_max", [200_000, 25])
-def test_exact_quantiles_match_brute_force(spark, in_memory_max):
+def test_exact_quantiles_match_brute_force(spark):
     rows = request_log()
     groups = timed_groups(rows)
     df = spark.createDataFrame(rows, REQUESTS)
-    out = mon.latency_quantiles(df, exact=True, in_memory_max=in_memory_max).collect()
+    out = mon.latency_quantiles(df, exact=True).collect()
     assert len(out) == len(groups)
     for r in out:
         values = groups[r.window_start.replace(tzinfo=UTC).timestamp()]
@@ -210,12 +209,11 @@ def test_breach_across_midnight_and_whole_days(spark):
     assert out[0].peak_p95_seconds == 2.5 and out[1].peak_p95_seconds == 4.0
 
 
-@pytest.mark.parametrize("in_memory_max", [200_000, 10])
-def test_latency_by_route_matches_brute_force(spark, in_memory_max):
+def test_latency_by_route_matches_brute_force(spark):
     rows = request_log()
     timed = [r for r in rows if r[5] is not None]
     groups = {(k[0], k[1]): [r[5] for r in v] for k, v in brute(timed, 300, 15, lambda r: (r[3],)).items()}
-    out = mon.latency_by_route(spark.createDataFrame(rows, REQUESTS), in_memory_max=in_memory_max).collect()
+    out = mon.latency_by_route(spark.createDataFrame(rows, REQUESTS)).collect()
     assert len(out) == len(groups)
     for r in out:
         values = groups[(r.window_start.replace(tzinfo=UTC).timestamp(), r.handler)]
@@ -240,18 +238,15 @@ def test_alert_metric_filter_reaches_the_scan(spark):
     assert "In(metric, [silver_duration_seconds,silver_invalid_rate_pct])" in plan
 
 
-@pytest.mark.parametrize("size_s, slide_s", [(300, 15), (60, 15), (45, 30)])
-def test_window_size_bound_covers_every_window(spark, size_s, slide_s):
-    rows = request_log()
-    df = spark.createDataFrame(rows, REQUESTS)
-    true_max = max(len(v) for v in brute(rows, size_s, slide_s, lambda r: ()).values())
-    with_copies = max(
-        sum(1 for r in rows if start <= r[1].timestamp() < start + size_s)
-        for start in {s for r in rows for s in windows_of(r[1], size_s, slide_s)}
-    )
-    bound = mon.window_size_bound(df, size_s, slide_s)
-    assert true_max <= bound == with_copies
+def test_requests_are_counted_before_windows_are_expanded(spark):
+    from tests.rows import plan_text
 
+    df = spark.createDataFrame(request_log(), REQUESTS)
+    for report in (mon.request_rate(df), mon.error_rate(df)):
+        plan = plan_text(report, "simple")
+        assert "SortAggregate" not in plan
+        # Plans read from the result down: the expansion stands above the counts per slice.
+        assert plan.index("Expand") < plan.rindex("HashAggregate")
 
 
 def timeline_brute(rows):

@@ -1,4 +1,4 @@
-"""Exact group quantiles: the in-memory path and histogram narrowing agree with brute force."""
+"""Exact group quantiles agree with brute force and never gather a group."""
 
 from __future__ import annotations
 
@@ -37,11 +37,10 @@ def groups_data(seed=1):
     return groups, rows
 
 
-@pytest.mark.parametrize("in_memory_max, buckets", [(10_000, 64), (50, 8), (1, 2)])
-def test_quantiles_match_brute_force(spark, in_memory_max, buckets):
+def test_quantiles_match_brute_force(spark):
     groups, rows = groups_data()
     df = spark.createDataFrame(rows, "g string, v double")
-    out = {r.g: (r.n, r.q) for r in exact_quantiles(df, ["g"], "v", QS, in_memory_max, buckets).collect()}
+    out = {r.g: (r.n, r.q) for r in exact_quantiles(df, ["g"], "v", QS).collect()}
     assert set(out) == set(groups)
     for g, values in groups.items():
         n, qs = out[g]
@@ -54,11 +53,16 @@ def test_quantiles_match_brute_force(spark, in_memory_max, buckets):
                 assert got == pytest.approx(want, rel=1e-12, abs=1e-12), (g, q)
 
 
-def test_hot_groups_are_not_shuffled_by_group(spark):
+def test_a_hot_group_of_equal_values_is_counted_not_gathered(spark):
     from tests.rows import plan_text
-    from meterlake.operators import quantiles as qmod
 
-    df = spark.createDataFrame([("a", float(i)) for i in range(100)], "g string, v double")
-    state = spark.createDataFrame([("a", 5, 0.0, 99.0, 0, 100)], "g string, rank bigint, low double, high double, below bigint, inside bigint")
-    plan = plan_text(qmod._narrow(df, state, ["g"], 8), "simple")
-    assert "BroadcastHashJoin" in plan
+    df = spark.range(50_000).selectExpr("'hot' AS g", "2.5D AS v")
+    found = exact_quantiles(df, ["g"], "v", QS)
+    assert "percentile" not in plan_text(found, "simple")
+    row = found.collect()[0]
+    assert row.n == 50_000 and list(row.q) == [2.5] * len(QS)
+
+
+def test_null_keys_are_a_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    assert {r.g: list(r.q) for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()} == {None: [2.0], "a": [5.0]}

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from meterlake.operators.audit import RunStamp, audit_stamp, new_batch_id
 from meterlake.operators.serving import serving_type_cast
 from meterlake.sources import files
-from meterlake.sources.incremental import ingest_new_files
 from meterlake.sources.jdbc import JdbcTarget, MissingCredentialsError, read_table, write_mart
-from meterlake.sources.lake import Lake, SchemaMismatchError
+from meterlake.sources.lake import StreamedTableError, Lake, SchemaMismatchError
 from meterlake.streaming.ingest import ingest_trip_files
 from tests.conftest import data_dir
 from tests.rows import trip, trips
@@ -177,12 +176,12 @@ def test_incremental_ingest_loads_each_file_once(spark, scratch):
     raw = os.path.join(scratch, "raw")
     lake = Lake(spark, os.path.join(scratch, "lake"))
     total = split_into_files(spark, raw, 2)
-    added = ingest_new_files(spark, lake, raw)
+    added = ingest_trip_files(spark, lake, raw)
     assert added == total
-    assert ingest_new_files(spark, lake, raw) == 0
+    assert ingest_trip_files(spark, lake, raw) == 0
     extra = trips(spark, trip(), trip())
     extra.coalesce(1).write.mode("append").parquet(raw)
-    assert ingest_new_files(spark, lake, raw) == 2
+    assert ingest_trip_files(spark, lake, raw) == 2
     stored = lake.read("bronze", "yellow_taxi")
     assert stored.count() == total + 2
     per_file = stored.groupBy("source_file").agg(F.countDistinct("batch_id").alias("b")).collect()
@@ -206,7 +205,7 @@ def test_incremental_ingest_of_an_empty_folder_adds_nothing(spark, scratch):
     raw = os.path.join(scratch, "raw")
     os.makedirs(raw)
     lake = Lake(spark, os.path.join(scratch, "lake"))
-    assert ingest_new_files(spark, lake, raw) == 0
+    assert ingest_trip_files(spark, lake, raw) == 0
     assert not lake.exists("bronze", "yellow_taxi")
 
 
@@ -219,18 +218,38 @@ def test_database_read_split_into_ranges(spark):
     assert sorted(r.pickup_hour for r in df.collect()) == list(range(24))
 
 
-def test_a_failed_append_stores_nothing_and_the_next_run_loads_the_file_once(spark, scratch):
-    raw = os.path.join(scratch, "raw")
-    lake = Lake(spark, os.path.join(scratch, "lake"))
+def test_half_committed_files_are_not_read_and_load_once(spark, scratch):
+    raw, lake = os.path.join(scratch, "raw"), Lake(spark, os.path.join(scratch, "lake"))
     total = split_into_files(spark, raw, 2)
-    stamped = audit_stamp(spark.read.parquet(raw), RunStamp())
-    # The run is stopped midway: every task fails while writing.
-    stopped = stamped.withColumn("batch_id", F.when(F.col("VendorID").isNotNull(), F.raise_error(F.lit("stopped"))))
-    with pytest.raises(Exception):
-        lake.append(stopped, "bronze", "yellow_taxi")
-    assert not lake.exists("bronze", "yellow_taxi") or lake.read("bronze", "yellow_taxi").count() == 0
-    assert ingest_new_files(spark, lake, raw) == total
-    assert ingest_new_files(spark, lake, raw) == 0
+    # A run stopped while it moved its files into place leaves one behind.
+    half = audit_stamp(spark.read.parquet(raw), RunStamp()).limit(7).coalesce(1)
+    half.write.parquet(lake.path("bronze", "yellow_taxi"))
+    assert ingest_trip_files(spark, lake, raw) == total
+    assert ingest_trip_files(spark, lake, raw) == 0
+    assert lake.read("bronze", "yellow_taxi").count() == total
+
+
+@pytest.mark.parametrize("folders", [("month=1", "month=2"), ("jan", "feb/late")])
+def test_equal_and_odd_file_names_in_subfolders_all_load(spark, scratch, folders):
+    import glob
+    import shutil
+
+    lake = Lake(spark, os.path.join(scratch, "lake"))
+    trips(spark, trip(), trip()).coalesce(1).write.parquet(os.path.join(scratch, "one"))
+    part = glob.glob(os.path.join(scratch, "one", "*.parquet"))[0]
+    for folder in folders:
+        os.makedirs(os.path.join(scratch, "raw", folder))
+        shutil.copy(part, os.path.join(scratch, "raw", folder, "trips 100% 2024-01.parquet"))
+    assert ingest_trip_files(spark, lake, os.path.join(scratch, "raw")) == 4
+    assert lake.read("bronze", "yellow_taxi").count() == 4
+
+
+def test_appending_to_a_streamed_table_is_refused(spark, scratch):
+    raw, lake = os.path.join(scratch, "raw"), Lake(spark, os.path.join(scratch, "lake"))
+    total = split_into_files(spark, raw, 1)
+    ingest_trip_files(spark, lake, raw)
+    with pytest.raises(StreamedTableError):
+        lake.append(lake.read("bronze", "yellow_taxi"), "bronze", "yellow_taxi")
     assert lake.read("bronze", "yellow_taxi").count() == total
 
 

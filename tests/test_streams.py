@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+from meterlake import queries
 from meterlake.operators import monitoring as mon
 from meterlake.streaming import gauges, requests
 from tests.conftest import data_dir
@@ -54,8 +55,19 @@ def test_error_rate_and_quantile_streams_match_batch(spark, scratch):
         spark, "latency_quantiles", folder, src.schema, os.path.join(scratch, "q"), os.path.join(scratch, "qck"),
         file_glob="api_requests.parquet",
     )
-    batch = {r.window_start: r.requests for r in mon.latency_quantiles(src, exact=False).collect()}
-    assert {r.window_start: r.requests for r in lq.collect()} == batch
+    exact = {r.window_start: r for r in mon.latency_quantiles(src).collect()}
+    got = {r.window_start: r for r in lq.collect()}
+    assert {k: r.requests for k, r in got.items()} == {k: r.requests for k, r in exact.items()}
+    # With fewer requests than the sketch's accuracy, an estimate is a neighbour of the exact position.
+    assert all(r.p50_seconds <= exact[k].p95_seconds and r.p95_seconds >= exact[k].p50_seconds for k, r in got.items())
+
+
+def test_streams_read_tables_stored_as_one_file_or_as_a_folder(spark, scratch):
+    for name in ("api_requests", "stage_metrics"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for report in (queries.request_rate_stream, queries.error_rate_stream, queries.latency_quantiles_stream, queries.stage_gauge_latest_stream):
+        folder = report(spark, scratch)
+        assert folder.count() == report(spark, data_dir("sf0.001")).count() > 0
 
 
 def test_gauge_stream_keeps_the_newest_sample(spark, scratch):
