@@ -27,12 +27,13 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def lexicon(docs: DataFrame, least: int = 2, share: float = 0.02) -> DataFrame:
+def lexicon(docs: DataFrame, least: int = 2, share: float = 0.02, common: int = 20) -> DataFrame:
     """One row with ``bits``, a map of the terms found in at least ``least`` documents and at most this share of them.
 
+    In a small corpus, a term may be in ``common`` documents whatever their share.
     Terms are counted by slot, all documents included; 64 slots make one number.
     """
-    most = max(least, int(docs.count() * share))
+    most = max(common, int(docs.count() * share))
     slot = F.explode(F.transform(terms(F.col("text")), lambda t: F.pmod(t, F.lit(SLOTS))))
     counts = docs.where("text is not null").select(slot.alias("slot")).groupBy("slot").agg(F.count("*").alias("documents"))
     band = counts.where(F.col("documents").between(least, most))

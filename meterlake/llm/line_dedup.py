@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from meterlake.llm.texts import BLANKS, text_key
 from meterlake.session import materialize
@@ -18,7 +19,7 @@ def line_key(line: Column) -> Column:
     return F.when(F.octet_length(line) == F.char_length(line), F.lower(line)).otherwise(F.translate(line, UPPER, LOWER))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, dropped: pd.Series) -> pd.Series:
     """Each text without the lines at the given positions."""
 
