@@ -45,6 +45,10 @@ def parser() -> argparse.ArgumentParser:
     daily.add_argument("--lake", required=True)
     daily.add_argument("--raw", required=True, help="folder of raw trip Parquet files")
     daily.add_argument("--zones", required=True, help="zone lookup CSV")
+    daily.add_argument("--jdbc-url", help="also publish each mart to this database")
+    daily.add_argument("--user")
+    daily.add_argument("--password-file", type=Path)
+    daily.add_argument("--driver", default=None, help="JDBC driver class, if the URL needs one")
     daily.add_argument("--strict", action="store_true", help="quarantine undecidable rows too")
 
     validate = sub.add_parser("validate", help="the four validation reports on the stored marts")
@@ -60,17 +64,26 @@ def parser() -> argparse.ArgumentParser:
 
     report = sub.add_parser("report", help="one report over a folder of source tables")
     report.add_argument("name", choices=report_names())
-    report.add_argument("--tables", required=True)
+    source = report.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder of source tables")
+    source.add_argument("--lake", help="lake whose stored marts the dashboard reports serve, without reading trips")
     report.add_argument("--out", required=True, help="write the result as Parquet here")
     return top
 
 
+def jdbc_target(args: argparse.Namespace) -> JdbcTarget:
+    """The database the arguments name; an absent user or password is left for the writer to refuse."""
+    password = args.password_file.read_text(encoding="utf-8").strip() if args.password_file else ""
+    return JdbcTarget(url=args.jdbc_url, user=args.user or "", password=password, driver=args.driver)
+
+
 def main(argv: list[str] | None = None) -> int:
     """Run one command; the exit code is 0 when every stage or mart succeeded."""
     args = parser().parse_args(argv)
     spark = build_session(args.master) if args.master else build_session_from_cluster()
     if args.command == "daily":
-        statuses = stages.daily_layers(spark, Lake(spark, args.lake), args.raw, args.zones, strict=args.strict)
+        target = jdbc_target(args) if args.jdbc_url else None
+        statuses = stages.daily_layers(spark, Lake(spark, args.lake), args.raw, args.zones, target, strict=args.strict)
         for stage, status in statuses:
             print(f"{stage}\t{status}")
         return 0 if all(s == "succeeded" for _, s in statuses) else 1
@@ -83,13 +96,11 @@ def main(argv: list[str] | None = None) -> int:
                 print(f"{row.report}\t{row.position}\t{row.line}")
         return 0
     if args.command == "publish":
-        password = args.password_file.read_text(encoding="utf-8").strip()
-        target = JdbcTarget(url=args.jdbc_url, user=args.user, password=password, driver=args.driver)
-        statuses = stages.publish_marts(spark, Lake(spark, args.lake), target).collect()
+        statuses = stages.publish_marts(spark, Lake(spark, args.lake), jdbc_target(args)).collect()
         for row in statuses:
             print(f"{row.table_name}\t{row.status}\t{row.rows}")
         return 0 if all(r.status != "failed" for r in statuses) else 1
-    result = getattr(queries, args.name)(spark, args.tables)
+    result = getattr(queries, args.name)(spark, args.tables or Lake(spark, args.lake))
     result.write.mode("overwrite").parquet(args.out)
     return 0
 

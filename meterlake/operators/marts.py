@@ -12,7 +12,7 @@ unordered, since a later scan promises no order anyway.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numeric import guarded_ratio
@@ -81,6 +81,21 @@ def route_summary(silver: DataFrame, ordered: bool = True) -> DataFrame:
     return mart
 
 
+def borough_breakdown(silver: DataFrame) -> DataFrame:
+    """Pickups, dropoffs, revenue of the pickups and share of all pickups, per borough.
+
+    Each trip counts once where it starts and once where it ends; trips without a
+    known borough are a group of their own. Trips are counted per pair of boroughs
+    first, so they are read once and only that small table is turned into two sides.
+    """
+    pairs = silver.groupBy("pickup_borough", "dropoff_borough").agg(_rows().alias("trips"), F.sum("total_amount").alias("revenue"))
+    start = F.struct(F.col("pickup_borough").alias("borough"), F.col("trips").alias("pickups"), F.lit(0).cast("long").alias("dropoffs"), "revenue")
+    end = F.struct(F.col("dropoff_borough").alias("borough"), F.lit(0).cast("long").alias("pickups"), F.col("trips").alias("dropoffs"), F.lit(0.0).alias("revenue"))
+    sides = pairs.select(F.inline(F.array(start, end)))
+    sums = sides.groupBy("borough").agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("total_revenue"))
+    return sums.withColumn("pickup_share_pct", F.col("pickups") * 100.0 / F.sum("pickups").over(Window.partitionBy()))
+
+
 def dq_valid_daily(silver: DataFrame) -> DataFrame:
     """Silver rows per pickup date, as ``dq_date, valid_records``."""
     return silver.groupBy(F.col("pickup_date").alias("dq_date")).agg(_rows().alias("valid_records"))

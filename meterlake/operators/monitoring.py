@@ -305,6 +305,30 @@ def api_error_bands(rates: DataFrame) -> DataFrame:
     )
 
 
+def volume_forecast_gap(requests: DataFrame, weeks: int = 4, deviations: float = 3.0) -> DataFrame:
+    """Requests per route and UTC hour against the mean of the same hour in the weeks before.
+
+    A gap is unusual beyond about ``deviations`` standard deviations of a count. Each
+    hour's count is also handed to the hours it predicts, so silent routes keep their
+    rows and one grouped sum does the comparison. Hours without ``weeks`` of history
+    before them are left out.
+    """
+    hour = F.floor(F.unix_seconds("ts") / 3600)
+    counts = unique_requests(requests, "ts", "handler").groupBy("handler", hour.alias("hour")).agg(F.count(F.lit(1)).alias("c"))
+    counts = materialize(counts.where("hour is not null"))
+    span = counts.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
+    ahead = F.explode(F.array(*[F.struct(F.lit(k * 168).alias("hours"), F.lit(k == 0).alias("own")) for k in range(weeks + 1)]))
+    given = counts.select("handler", "hour", "c", ahead.alias("to"))
+    hours = given.groupBy("handler", (F.col("hour") + F.col("to.hours")).alias("hour")).agg(
+        F.sum(F.when(F.col("to.own"), F.col("c")).otherwise(0)).alias("requests"),
+        (F.sum(F.when(F.col("to.own"), 0).otherwise(F.col("c"))) / F.lit(float(weeks))).alias("expected"),
+    )
+    hours = hours.where(F.col("hour").between((span["first"] or 0) + weeks * 168, span["last"] or 0))
+    gap = F.col("requests") - F.col("expected")
+    limit = F.greatest("expected", F.lit(1.0)) * deviations**2
+    return hours.select("handler", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "requests", "expected", gap.alias("gap"), (gap * gap > limit).alias("unusual"))
+
+
 QUANTILES = (0.5, 0.95)
 
 

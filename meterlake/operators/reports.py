@@ -11,6 +11,7 @@ subqueries, never by a join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -228,3 +229,27 @@ def overview_page(kpis: DataFrame, trend: DataFrame) -> DataFrame:
         *[F.col(src).alias(name) for name, src in kpi_cols.items()],
     )
     return rows.unionByName(headline_only).orderBy(F.asc_nulls_last("pickup_date"))
+
+
+DASHBOARD = (
+    "section string, rank int, pickup_date date, pickup_hour int, pickup_zone string, dropoff_zone string, total_trips bigint, "
+    "total_revenue double, average_fare double, average_duration_minutes double, avg_speed_mph double"
+)
+
+
+def dashboard(daily: DataFrame, hourly: DataFrame, routes: DataFrame, k: int = 10) -> DataFrame:
+    """All sections of the dashboard in one table, from the marts alone; columns a section lacks are null."""
+    renamed = {"avg_duration_minutes": "average_duration_minutes", "trips": "total_trips"}
+    sections = {
+        "summary": overview_kpis(daily, hourly),
+        "daily_trend": daily_trend(daily),
+        "demand": hourly_demand(hourly),
+        "top_pickups": _ranked(top_pickup_zones(routes, k), [F.desc("trips"), F.asc_nulls_last("pickup_zone")]),
+        "top_routes": top_routes_ranked(routes, k),
+    }
+    layout = [column.rsplit(" ", 1) for column in DASHBOARD.split(", ")]
+    parts = []
+    for name, rows in sections.items():
+        rows = rows.withColumnsRenamed(renamed).withColumn("section", F.lit(name))
+        parts.append(rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in layout]))
+    return reduce(DataFrame.union, parts)

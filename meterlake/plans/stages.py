@@ -243,7 +243,8 @@ def stage_statuses(spark: SparkSession, statuses: list[tuple[str, str]]) -> Data
 
 def _as_lines(report: str, df: DataFrame) -> DataFrame:
     """Each row as ``report, position, line``: values joined by `` | ``, null as NULL."""
-    values = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("NULL")) for c in df.columns if c != "position"]
+    plain = {c: F.call_function("format_number", F.col(c), F.lit("0.######")) if kind == "double" else F.col(c).cast("string") for c, kind in df.dtypes}
+    values = [F.coalesce(text, F.lit("NULL")) for c, text in plain.items() if c != "position"]
     return df.select(
         F.lit(report).alias("report"),
         F.col("position").cast("int").alias("position"),

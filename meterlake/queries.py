@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterlake.operators import enrich, marts, monitoring, quality, reports
 from meterlake.operators.audit import RunStamp, audit_stamp
 from meterlake.operators.serving import serving_type_cast as _serving_type_cast
-from meterlake.schema import GOLD_DAILY_REVENUE, GOLD_DQ_SUMMARY, GOLD_HOURLY, GOLD_ROUTES, SILVER_TRIPS
+from meterlake.schema import GOLD_BOROUGHS, GOLD_DAILY_REVENUE, GOLD_DQ_SUMMARY, GOLD_HOURLY, GOLD_ROUTES, SILVER_TRIPS
 from meterlake.session import materialize, run_dir
 from meterlake.sources.lake import Lake
 from meterlake.streaming import gauges as gauge_stream
@@ -253,6 +253,7 @@ def dq_health_valid_once(spark: SparkSession, source_dir: str, ingested_at: date
 
 
 # --- reports and pages --------------------------------------------------------
+# These take a folder of source tables, or a Lake whose stored marts they then serve without reading trips.
 
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -260,90 +261,103 @@ def _materialized(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
-def _daily(spark: SparkSession, source_dir: str, reused: bool = False) -> DataFrame:
-    mart = marts.daily_revenue_by_zone(silver_frame(spark, source_dir), ordered=False)
+def _mart(spark: SparkSession, source: str | Lake, table: tuple[str, str], build, reused: bool) -> DataFrame:
+    """A mart as stored in a lake, or built from the source tables."""
+    if isinstance(source, Lake):
+        return source.read(*table)
+    mart = build(silver_frame(spark, source), ordered=False)
     return _materialized(mart) if reused else mart
 
 
-def _hourly(spark: SparkSession, source_dir: str, reused: bool = False) -> DataFrame:
-    mart = marts.hourly_performance(silver_frame(spark, source_dir), ordered=False)
-    return _materialized(mart) if reused else mart
+def _daily(spark: SparkSession, source: str | Lake, reused: bool = False) -> DataFrame:
+    return _mart(spark, source, GOLD_DAILY_REVENUE, marts.daily_revenue_by_zone, reused)
 
 
-def _routes(spark: SparkSession, source_dir: str, reused: bool = False) -> DataFrame:
-    mart = marts.route_summary(silver_frame(spark, source_dir), ordered=False)
-    return _materialized(mart) if reused else mart
+def _hourly(spark: SparkSession, source: str | Lake, reused: bool = False) -> DataFrame:
+    return _mart(spark, source, GOLD_HOURLY, marts.hourly_performance, reused)
+
+
+def _routes(spark: SparkSession, source: str | Lake, reused: bool = False) -> DataFrame:
+    return _mart(spark, source, GOLD_ROUTES, marts.route_summary, reused)
 
 
-def overview_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def _daily_and_hourly(spark: SparkSession, source: str | Lake) -> tuple[DataFrame, DataFrame]:
+    """Both marts; without a lake they come from one pass over the trips."""
+    if isinstance(source, Lake):
+        return _daily(spark, source), _hourly(spark, source)
+    rollup = materialize(marts.trip_rollup(silver_frame(spark, source)))
+    return marts.daily_revenue_from_rollup(rollup), marts.hourly_from_rollup(rollup)
+
+
+def overview_kpis(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """Headline figures; means are plain means of the marts' group means."""
-    return reports.overview_kpis(_daily(spark, source_dir), _hourly(spark, source_dir))
+    return reports.overview_kpis(*_daily_and_hourly(spark, source_dir))
 
 
-def overview_kpis_weighted(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_kpis_weighted(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """Headline figures with trip-weighted mean fare and duration."""
-    return reports.overview_kpis(_daily(spark, source_dir), _hourly(spark, source_dir), weighted=True)
+    return reports.overview_kpis(*_daily_and_hourly(spark, source_dir), weighted=True)
 
 
-def daily_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_trend(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """Revenue and trips per zone-day, by date."""
     return reports.daily_trend(_daily(spark, source_dir))
 
 
-def daily_trend_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+def daily_trend_by_day(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """Revenue and trips summed per pickup date."""
     return reports.daily_trend(_daily(spark, source_dir), by_day=True)
 
 
-def hourly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+def hourly_demand(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """Trips, duration and speed per hour."""
     return reports.hourly_demand(_hourly(spark, source_dir))
 
 
-def top_revenue_zone_days(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def top_revenue_zone_days(spark: SparkSession, source_dir: str | Lake, k: int = 5) -> DataFrame:
     """The k zone-days with the most revenue."""
     return reports.top_revenue_zone_days(_daily(spark, source_dir), k)
 
 
-def slowest_hours(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def slowest_hours(spark: SparkSession, source_dir: str | Lake, k: int = 5) -> DataFrame:
     """The k hours with the lowest rounded speed."""
     return reports.slowest_hours(_hourly(spark, source_dir), k)
 
 
-def popular_routes(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+def popular_routes(spark: SparkSession, source_dir: str | Lake, k: int = 5) -> DataFrame:
     """The k busiest routes with rounded distance and fare."""
     return reports.popular_routes(_routes(spark, source_dir), k)
 
 
-def top_routes_ranked(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def top_routes_ranked(spark: SparkSession, source_dir: str | Lake, k: int = 10) -> DataFrame:
     """The k busiest routes between known zones, ranked."""
     return reports.top_routes_ranked(_routes(spark, source_dir), k)
 
 
-def top_pickup_zones(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, source_dir: str | Lake, k: int = 10) -> DataFrame:
     """The k pickup zones with the most trips over their routes."""
     return reports.top_pickup_zones(_routes(spark, source_dir), k)
 
 
-def peak_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+def peak_hour(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """The busiest hour with its 12-hour clock label."""
     return reports.peak_hour(reports.hourly_demand(_hourly(spark, source_dir)))
 
 
-def demand_page(spark: SparkSession, source_dir: str) -> DataFrame:
+def demand_page(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """Every hour's demand with clock label and peak flag."""
     return reports.demand_page(reports.hourly_demand(_hourly(spark, source_dir, reused=True)))
 
 
-def locations_page(spark: SparkSession, source_dir: str) -> DataFrame:
+def locations_page(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """Top routes and top pickup zones, ranked, in one result."""
     return reports.locations_page(_routes(spark, source_dir, reused=True))
 
 
-def overview_page(spark: SparkSession, source_dir: str) -> DataFrame:
+def overview_page(spark: SparkSession, source_dir: str | Lake) -> DataFrame:
     """Headline figures beside the per zone-day revenue trend."""
-    daily = _daily(spark, source_dir, reused=True)
-    kpis = _materialized(reports.overview_kpis(daily, _hourly(spark, source_dir)))
+    daily, hourly = _daily_and_hourly(spark, source_dir)
+    kpis = _materialized(reports.overview_kpis(daily, hourly))
     return reports.overview_page(kpis, reports.daily_trend(daily))
 
 
@@ -467,9 +481,21 @@ def stage_gauge_latest_stream(spark: SparkSession, source_dir: str, work_root: s
     )
 
 
+def request_volume_forecast_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each route's requests per hour against the same hour of the previous four weeks."""
+    return monitoring.volume_forecast_gap(SourceTables(spark, source_dir).requests())
+
+
 # --- stored layers ------------------------------------------------------------
 
 
+def borough_breakdown(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Pickups, dropoffs and revenue per borough, stored as a gold table and read back."""
+    lake = _lake(spark, lake_root, "boroughs")
+    lake.overwrite(marts.borough_breakdown(silver_frame(spark, source_dir)), *GOLD_BOROUGHS)
+    return lake.read(*GOLD_BOROUGHS)
+
+
 def quarantine_store(
     spark: SparkSession,
     source_dir: str,

@@ -121,6 +121,7 @@ QUARANTINE_TRIPS = ("quarantine", "yellow_taxi")
 GOLD_DAILY_REVENUE = ("gold", "daily_revenue_by_zone")
 GOLD_HOURLY = ("gold", "hourly_performance")
 GOLD_ROUTES = ("gold", "route_summary")
+GOLD_BOROUGHS = ("gold", "borough_breakdown")
 GOLD_DQ_SUMMARY = ("gold", "data_quality_summary")
 METRICS_TABLE = ("metrics", "stage_metrics")
 

@@ -28,3 +28,9 @@ def test_daily_and_report_commands(spark, scratch):
     out = os.path.join(scratch, "top")
     assert cli.main(["report", "top_routes_ranked", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+    # Pages come from the stored marts alone: the other layers are out of reach here.
+    os.mkdir(os.path.join(scratch, "marts"))
+    os.rename(os.path.join(lake, "gold"), os.path.join(scratch, "marts", "gold"))
+    for page in ("overview_page", "demand_page", "locations_page", "daily_trend"):
+        assert cli.main(["report", page, "--lake", os.path.join(scratch, "marts"), "--out", os.path.join(scratch, page)]) == 0
+        assert spark.read.parquet(os.path.join(scratch, page)).count() > 0
