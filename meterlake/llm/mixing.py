@@ -18,6 +18,8 @@ WEIGHTS = (1, 2, 3)
 PASSES = 3
 #: Documents of one source that are put in order together.
 SLICE_ROWS = 20_000
+#: Steps of time in which words are summed to find where the budget ends.
+BINS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -66,22 +68,29 @@ def _finished(queued: DataFrame, starts: DataFrame) -> DataFrame:
     return queued.drop("source").join(starts, ["lane", "slice"]).withColumn("sent", sent).withColumn("finishes", F.array(*times))
 
 
-def _last_finish(queued: DataFrame, starts: DataFrame, budget: int, bins: int) -> float:
+def _last_finish(queued: DataFrame, starts: DataFrame, budget: int) -> float:
     """The latest finish time up to which all documents together stay within the budget.
 
-    Finish times up to 1 use up about the budget evenly, so counting words in equal
-    steps of time finds the step where it ends, and only that step is sorted.
+    Words are summed in BINS equal steps of time; the step where the budget ends is
+    split again until one finish time is left. So the order of all documents is
+    followed as far as the cut needs it, and no more than BINS sums are looked at.
     """
-    sent = _finished(queued, starts).select(F.explode("finishes").alias("finish"), "size").where("finish is not null")
-    sent = materialize(sent.withColumn("step", F.floor(F.least("finish", F.lit(PASSES * 2.0)) * bins)))
-    steps = sent.groupBy("step").agg(F.sum("size").alias("size"))
-    total = steps.select("step", "size", F.sum("size").over(Window.orderBy("step")).alias("total"))
-    over = total.where(F.col("total") > budget).orderBy("step").first()
-    if over is None:
-        return float("inf")
-    within = sent.where(F.col("step") == over["step"]).select("finish", (F.sum("size").over(Window.orderBy("finish")) + over["total"] - over["size"]).alias("total"))
-    last = within.where(F.col("total") <= budget).agg(F.max("finish")).first()[0]
-    return last if last is not None else over["step"] / bins
+    sent = materialize(_finished(queued, starts).select(F.explode("finishes").alias("finish"), "size").where("finish is not null"))
+    low, high, used, last = 0.0, 2.0 * PASSES, 0, -1.0
+    part = sent
+    while True:
+        step = F.least(F.floor((F.col("finish") - low) / (high - low) * BINS), F.lit(BINS - 1))
+        sums = part.groupBy(step.alias("step")).agg(F.sum("size").alias("size"), F.min("finish").alias("low"), F.max("finish").alias("high"))
+        for found in sums.orderBy("step").collect():
+            if used + found["size"] > budget:
+                break
+            used, last = used + found["size"], found["high"]
+        else:
+            return last
+        low, high = found["low"], found["high"]
+        if low == high:
+            return last
+        part = sent.where(F.col("finish").between(low, high))
 
 
 def mix_sources(docs: DataFrame, carried: list[str] | None = None, seed: int = 0) -> DataFrame:
@@ -103,7 +112,7 @@ def mix_sources(docs: DataFrame, carried: list[str] | None = None, seed: int = 0
     starts = sums.select("lane", "slice", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("start"))
     starts = materialize(starts.join(sources.drop("source"), "lane"))
     budget = sums.agg(F.sum("sum")).first()[0] or 0
-    last = _last_finish(slim, starts, budget, 1000 * slices)
+    last = _last_finish(slim, starts, budget)
     mixed = _finished(_queued(docs, slices, seed, docs.columns if carried is None else carried), starts)
     taken = F.size(F.filter("finishes", lambda finish: finish <= last))
     return mixed.select("row", "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), taken.alias("copies"))
