@@ -28,7 +28,7 @@ def text_key(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
-def in_slices(texts: Iterable[str | None], most: int = 2_000_000) -> Iterator[list[str]]:
+def in_slices(texts: Iterable[str | None], most: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in order, nulls as empty, in lists of about ``most`` characters so that splitting them stays small."""
     held: list[str] = []
     size = 0
@@ -49,7 +49,7 @@ class Memo(dict):
     memo starts anew when it holds ``most`` pieces, so memory stays bounded.
     """
 
-    def __init__(self, compute: Callable[[list], Iterable], most: int = 800_000) -> None:
+    def __init__(self, compute: Callable[[list], Iterable], most: int = 400_000) -> None:
         super().__init__()
         self.compute = compute
         self.most = most

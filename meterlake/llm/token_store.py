@@ -26,7 +26,7 @@ from meterlake.llm.texts import Memo, in_slices
 
 SHARD = "part int, number int, before long, doc_ids array<long>, symbols_of array<int>, n_ids long, base long, rules binary, lengths binary, symbols binary"
 #: Ids of a shard, replacement steps, and how often a pair must occur to get a rule.
-SHARD_IDS, STEPS, FREQUENT = 1_000_000, 6, 24
+SHARD_IDS, STEPS, FREQUENT = 500_000, 6, 24
 
 
 def compress(ids: np.ndarray, last: np.ndarray, base: int, steps: int = STEPS, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,16 +87,51 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return symbols
 
 
-@functools.lru_cache(maxsize=2)
-def _encoder(definition: str) -> tuple[Memo, int]:
-    """Little-endian 32-bit ids of single words, and the number of ids of the vocabulary."""
-    library = Tokenizer.from_str(definition)
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once."""
+
+    def __init__(self, definition: str) -> None:
+        self.library = Tokenizer.from_str(definition)
+        self.size = self.library.get_vocab_size(with_added_tokens=True)
+        self.special = [t.content.lower().encode() for t in self.library.get_added_tokens_decoder().values()]
+        self.lowers = self.library.normalizer is not None and self.library.normalizer.normalize_str("Ab") == "ab"
+        single = [(c, ids[0]) for c in "#$%~^" if len(ids := self._ids(c)) == 1]
+        self.mark, self.mark_id = single[0] if single else (None, None)
+        self.memo = Memo(self._encode, most=400_000)
+
+    def _ids(self, text: str) -> list[int]:
+        return self.library.encode(text, add_special_tokens=False).ids
+
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        """Little-endian 32-bit ids of each word. Many words go to the library as one text, a mark after each."""
+        found = dict.fromkeys(words, b"")
+        plain = [w for w in words if self.mark and self.mark.encode() not in w]
+        for at in range(0, len(plain), 2000):
+            part = plain[at : at + 2000]
+            ids = np.array(self._ids("".join(f"{w.decode()} {self.mark} " for w in part)), "<u4")
+            ends = np.flatnonzero(ids == self.mark_id)
+            raw = ids.tobytes()
+            found.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, [0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True))
+        for word in words if not self.mark else [w for w in words if self.mark.encode() in w]:
+            found[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
+        return list(found.values())
+
+    def _words(self, text: str) -> list[bytes]:
+        """The words, in lower case if the vocabulary has no other, unless that would make a special token."""
+        raw = text.encode("utf-8", "replace")
+        low = raw.lower() if self.lowers else raw
+        return (raw if any(s in low for s in self.special) else low).split()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        cut = [self._words(text) for text in texts]
+        self.memo.learn(cut)
+        return [b"".join(map(self.memo.__getitem__, words)) for words in cut]
 
-    def encode(words: list[bytes]) -> list[bytes]:
-        found = library.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    return Memo(encode), library.get_vocab_size(with_added_tokens=True)
+@functools.lru_cache(maxsize=2)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def drops_white_space(definition: str) -> bool:
@@ -125,8 +160,8 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1) -
     end = np.array([end_id], "<u4").tobytes()
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, base = _encoder(shared.value)
-        base = max(base, end_id + 1)
+        encoder = _encoder(shared.value)
+        base = max(encoder.size, end_id + 1)
         part, number, before = TaskContext.get().partitionId(), 0, 0
         held: list[bytes] = []
         names: list[int | None] = []
@@ -144,10 +179,8 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1) -
         for batch in batches:
             ids = iter(batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None))
             for texts in in_slices(batch["text"]):
-                cut = [text.encode("utf-8", "replace").split() for text in texts]
-                words.learn(cut)
-                for found in cut:
-                    held.append(b"".join(map(words.__getitem__, found)) + end)
+                for found in encoder.encode(texts):
+                    held.append(found + end)
                     names.append(next(ids))
                     size += len(held[-1]) // 4
                     if size >= SHARD_IDS:

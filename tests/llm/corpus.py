@@ -29,4 +29,4 @@ def odd_texts() -> list[str | None]:
     """Null, empty, blank, long, repeated and unusual texts."""
     rng = random.Random(5)
     long = sentence(rng, 30_000)
-    return [None, "", " ", "\n\n", "a", "x" * 3000, long, long, "é   　  ok\r\n", "<|endoftext|> <|endoftext|>x", "\x00\x1c!", "👩‍👩‍👧 日本語"]
+    return [None, "", " ", "\n\n", "a", "x" * 3000, long, long, "é   　  ok\r\n", "<|endoftext|> <|endoftext|>x <|ENDOFTEXT|> A#b # ## ÉÁ", "\x00\x1c!", "👩‍👩‍👧 日本語"]
