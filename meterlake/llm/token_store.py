@@ -11,7 +11,11 @@ that Spark reaches can hold.
 from __future__ import annotations
 
 import functools
+import itertools
+import re
 import zlib
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,12 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from meterlake.llm.texts import Memo, in_slices
+from meterlake.llm.texts import in_slices
 
 SHARD = "part int, number int, before long, doc_ids array<long>, symbols_of array<int>, n_ids long, base long, rules binary, lengths binary, symbols binary"
 #: Ids of a shard, replacement steps, and how often a pair must occur to get a rule.
 SHARD_IDS, STEPS, FREQUENT = 500_000, 6, 24
+#: Pairs are counted by hash first; only those in a slot that is hit often enough are told apart.
+SLOTS = 1 << 20
 
 
 def compress(ids: np.ndarray, last: np.ndarray, base: int, steps: int = STEPS, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,23 +49,28 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, steps: int = STEPS, f
         if len(symbols) < 2:
             break
         pairs = symbols[:-1] << 32 | symbols[1:]
-        slot = ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
-        slot[last[:-1]] = 1 << 20
-        often = np.bincount(slot, minlength=(1 << 20) + 1) >= frequent
-        often[1 << 20] = False
+        slot = _slots(pairs)
+        slot[last[:-1]] = SLOTS
+        often = np.bincount(slot, minlength=SLOTS + 1) >= frequent
+        often[SLOTS] = False
         at = np.flatnonzero(often[slot])
-        found, which, times = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        chosen = times >= frequent
-        if not chosen.any():
+        found, times = np.unique(pairs[at], return_counts=True)
+        found, times = found[times >= frequent], times[times >= frequent]
+        if not len(found):
             break
+        # Where two frequent pairs share a slot, the first one waits for the next step.
+        pair_in = np.zeros(SLOTS, np.int64)
+        pair_in[_slots(found)] = np.arange(len(found))
+        which = pair_in[slot[at]]
+        own = found[which] == pairs[at]
+        at, which = at[own], which[own]
         score = np.zeros(len(symbols) + 1, np.int64)  # a zero on either side of the pairs
-        score[at + 1] = np.where(chosen, times * len(found) + np.arange(len(found)), 0)[which]
-        here = np.flatnonzero((score[1:-1] > score[:-2]) & (score[1:-1] >= score[2:])) if len(symbols) > 2 else np.zeros(0, np.int64)
-        if not len(here):
-            break
-        used, which = np.unique(pairs[here], return_inverse=True)
-        symbols[here] = base + len(rules) + which
-        rules = np.vstack([rules, np.column_stack([used >> 32, used & 0xFFFFFFFF])])
+        score[at + 1] = (times * len(found) + np.arange(len(found)))[which]
+        first = (score[at + 1] > score[at]) & (score[at + 1] >= score[at + 2])
+        here, which = at[first], which[first]
+        used = np.bincount(which, minlength=len(found)) > 0
+        symbols[here] = base + len(rules) + (np.cumsum(used) - 1)[which]
+        rules = np.vstack([rules, np.column_stack([found[used] >> 32, found[used] & 0xFFFFFFFF])])
         last[here] = last[here + 1]
         kept = np.ones(len(symbols), bool)
         kept[here + 1] = False
@@ -66,6 +78,11 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, steps: int = STEPS, f
     return symbols, rules, last
 
 
+def _slots(pairs: np.ndarray) -> np.ndarray:
+    """A number below SLOTS for each pair."""
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+
+
 def rule_lengths(rules: np.ndarray, base: int) -> np.ndarray:
     """How many ids each rule stands for."""
     lengths = np.ones(len(rules), np.int64)
@@ -88,33 +105,53 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts word by word, each distinct word once."""
+    """Encodes texts word by word, each distinct word once.
+
+    Words of Latin letters, digits and signs are cut into the parts that the vocabulary
+    keeps apart, and its merges are applied to each distinct part. All other words go
+    through the whole library.
+    """
+
+    PARTS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[!-/:-@[-`{-~]+")
+    PLAIN = re.compile("[!-&(-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, most: int = 600_000) -> None:
         self.library = Tokenizer.from_str(definition)
         self.size = self.library.get_vocab_size(with_added_tokens=True)
         self.special = [t.content.lower().encode() for t in self.library.get_added_tokens_decoder().values()]
         self.lowers = self.library.normalizer is not None and self.library.normalizer.normalize_str("Ab") == "ab"
-        single = [(c, ids[0]) for c in "#$%~^" if len(ids := self._ids(c)) == 1]
-        self.mark, self.mark_id = single[0] if single else (None, None)
-        self.memo = Memo(self._encode, most=400_000)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.library.encode(text, add_special_tokens=False).ids
-
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        """Little-endian 32-bit ids of each word. Many words go to the library as one text, a mark after each."""
-        found = dict.fromkeys(words, b"")
-        plain = [w for w in words if self.mark and self.mark.encode() not in w]
-        for at in range(0, len(plain), 2000):
-            part = plain[at : at + 2000]
-            ids = np.array(self._ids("".join(f"{w.decode()} {self.mark} " for w in part)), "<u4")
-            ends = np.flatnonzero(ids == self.mark_id)
-            raw = ids.tobytes()
-            found.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, [0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True))
-        for word in words if not self.mark else [w for w in words if self.mark.encode() in w]:
-            found[word] = np.array(self._ids(word.decode()), "<u4").tobytes()
-        return list(found.values())
+        self.merge = self.library.model.tokenize
+        self.signs = str.maketrans({chr(c): ByteLevel(False, use_regex=False).pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)})
+        self.part = functools.lru_cache(300_000)(self._part)
+        probe = "ab c1de (f) \u00e9t\u00c9 10.25 x-y,, a_b \u00df\u00ff"
+        self.cuts = self.lowers and b"".join(map(self._plain, probe.split())) == self._whole(probe)
+        self.most = most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: defaultdict[bytes, int] = defaultdict(itertools.count().__next__)  # a new word gets the next number
+        self.ids, self.ends = np.zeros(0, "<u4"), np.zeros(1, np.int64)
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _part(self, part: str) -> bytes:
+        return array("I", [t.id for t in self.merge(part if part.isascii() else part.translate(self.signs))]).tobytes()
+
+    def _plain(self, word: str) -> bytes:
+        return b"".join(map(self.part, self.PARTS.findall(word.lower())))
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Store the ids of new words."""
+        together = b" ".join(words).lower()
+        special = [s for s in self.special if s in together]
+        found = []
+        for raw in words:
+            word = raw.decode()
+            plain = self.cuts and self.PLAIN.fullmatch(word) and not (special and any(s in raw.lower() for s in special))
+            found.append(self._plain(word) if plain else self._whole(word))
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) // 4 for f in found], dtype=np.int64)])
 
     def _words(self, text: str) -> list[bytes]:
         """The words, in lower case if the vocabulary has no other, unless that would make a special token."""
@@ -122,11 +159,19 @@ class WordEncoder:
         low = raw.lower() if self.lowers else raw
         return (raw if any(s in low for s in self.special) else low).split()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each text has."""
+        if len(self.known) > self.most:
+            self._forget()
         cut = [self._words(text) for text in texts]
-        self.memo.learn(cut)
-        return [b"".join(map(self.memo.__getitem__, words)) for words in cut]
+        words_of = np.fromiter(map(len, cut), np.int64, len(cut))
+        words = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(cut)), np.int64, int(words_of.sum()))
+        if new := len(self.known) + 1 - len(self.ends):
+            self._learn([*itertools.islice(reversed(self.known), new)][::-1])
+        lengths = np.diff(self.ends)[words]
+        upto = np.r_[0, np.cumsum(lengths)]
+        ids = self.ids[np.repeat(self.ends[words] - upto[:-1], lengths) + np.arange(upto[-1])]
+        return ids, np.diff(upto[np.r_[0, np.cumsum(words_of)]])
 
 
 @functools.lru_cache(maxsize=2)
@@ -157,35 +202,35 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = 1) -
     if not drops_white_space(definition):
         raise ValueError("the vocabulary must drop white space")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    end = np.array([end_id], "<u4").tobytes()
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared.value)
         base = max(encoder.size, end_id + 1)
         part, number, before = TaskContext.get().partitionId(), 0, 0
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         names: list[int | None] = []
+        sizes: list[int] = []
 
         def shard() -> pd.DataFrame:
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.concatenate(held)
             last = np.zeros(len(ids), bool)
-            last[np.cumsum([len(h) // 4 for h in held]) - 1] = True
+            last[np.cumsum(sizes) - 1] = True
             symbols, rules, last = compress(ids, last, base)
             symbols_of = np.diff(np.r_[-1, np.flatnonzero(last)]).astype(np.int32)
             parts = _part_bytes(rules), _part_bytes(rule_lengths(rules, base)), _part_bytes(symbols)
             return pd.DataFrame([(part, number, before, names, symbols_of, len(ids), base, *parts)], columns=[c.split()[0] for c in SHARD.split(", ")])
 
-        size = 0
         for batch in batches:
-            ids = iter(batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None))
+            doc_ids = iter(batch["doc_id"].astype("Int64").astype(object).where(batch["doc_id"].notna(), None))
             for texts in in_slices(batch["text"]):
-                for found in encoder.encode(texts):
-                    held.append(found + end)
-                    names.append(next(ids))
-                    size += len(held[-1]) // 4
-                    if size >= SHARD_IDS:
-                        yield shard()
-                        held, names, number, before, size = [], [], number + 1, before + size, 0
+                ids, lengths = encoder.encode(texts)
+                ends = np.cumsum(lengths)
+                held.append(np.insert(ids, ends, end_id))
+                sizes += (lengths + 1).tolist()
+                names += itertools.islice(doc_ids, len(texts))
+                if (size := sum(map(len, held))) >= SHARD_IDS:
+                    yield shard()
+                    held, names, sizes, number, before = [], [], [], number + 1, before + size
         if held:
             yield shard()
 
