@@ -16,7 +16,7 @@ import re
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +33,7 @@ SHARD = "part int, number int, before long, doc_ids array<long>, symbols_of arra
 #: Ids of a shard, replacement steps, and how often a pair must occur to get a rule.
 SHARD_IDS, STEPS, FREQUENT = 500_000, 6, 24
 #: Pairs are counted by hash first; only those in a slot that is hit often enough are told apart.
-SLOTS = 1 << 20
+SLOTS = 1 << 17
 
 
 def compress(ids: np.ndarray, last: np.ndarray, base: int, steps: int = STEPS, frequent: int = FREQUENT) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +80,7 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, steps: int = STEPS, f
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
     """A number below SLOTS for each pair."""
-    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)).astype(np.int64)
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(47)).astype(np.int64)
 
 
 def rule_lengths(rules: np.ndarray, base: int) -> np.ndarray:
@@ -104,6 +104,23 @@ def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return symbols
 
 
+#: Marks the end of a word among the ids of its parts.
+NO_ID = 0xFFFFFFFF
+WORD_END = NO_ID.to_bytes(4, "little")
+
+
+class OnDemand(dict):
+    """Values that are worked out when first asked for."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.compute(key)
+        return value
+
+
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
@@ -112,7 +129,7 @@ class WordEncoder:
     through the whole library.
     """
 
-    PARTS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9]|[!-/:-@[-`{-~]+")
+    PARTS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9 ]|[!-/:-@[-`{-~]+")
     PLAIN = re.compile("[!-&(-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
     def __init__(self, definition: str, most: int = 600_000) -> None:
@@ -122,9 +139,9 @@ class WordEncoder:
         self.lowers = self.library.normalizer is not None and self.library.normalizer.normalize_str("Ab") == "ab"
         self.merge = self.library.model.tokenize
         self.signs = str.maketrans({chr(c): ByteLevel(False, use_regex=False).pre_tokenize_str(chr(c))[0][0] for c in range(0xC0, 0x100)})
-        self.part = functools.lru_cache(300_000)(self._part)
+        self.parts = OnDemand(self._part)
         probe = "ab c1de (f) \u00e9t\u00c9 10.25 x-y,, a_b \u00df\u00ff"
-        self.cuts = self.lowers and b"".join(map(self._plain, probe.split())) == self._whole(probe)
+        self.cuts = self.lowers and b"".join(self._plain(probe.split())) == self._whole(probe)
         self.most = most
         self._forget()
 
@@ -136,20 +153,26 @@ class WordEncoder:
         return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _part(self, part: str) -> bytes:
+        if part == " ":
+            return WORD_END
         return array("I", [t.id for t in self.merge(part if part.isascii() else part.translate(self.signs))]).tobytes()
 
-    def _plain(self, word: str) -> bytes:
-        return b"".join(map(self.part, self.PARTS.findall(word.lower())))
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Store the ids of new words."""
-        together = b" ".join(words).lower()
-        special = [s for s in self.special if s in together]
-        found = []
-        for raw in words:
-            word = raw.decode()
-            plain = self.cuts and self.PLAIN.fullmatch(word) and not (special and any(s in raw.lower() for s in special))
-            found.append(self._plain(word) if plain else self._whole(word))
+    def _plain(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, by its parts."""
+        raw = b"".join(map(self.parts.__getitem__, self.PARTS.findall(" ".join([*words, ""]).lower())))
+        ends = (4 * np.flatnonzero(np.frombuffer(raw, "<u4") == NO_ID)).tolist()
+        return [raw[a:b] for a, b in zip([0, *[end + 4 for end in ends]], ends)]
+
+    def _learn(self, raw: bytes) -> None:
+        """Store the ids of new words, which are parted by spaces."""
+        low = raw.lower()
+        special = [s.decode() for s in self.special if s in low]
+        words = raw.decode().split(" ")
+        plain = [w for w in words if self.PLAIN.fullmatch(w)] if self.cuts else []
+        if special:
+            plain = [w for w in plain if not any(s in w.lower() for s in special)]
+        known = dict(zip(plain, self._plain(plain), strict=True))
+        found = [known[w] if w in known else self._whole(w) for w in words]
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), "<u4")])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(f) // 4 for f in found], dtype=np.int64)])
 
@@ -163,11 +186,13 @@ class WordEncoder:
         """The ids of all texts in a row, and how many each text has."""
         if len(self.known) > self.most:
             self._forget()
+        if len(self.parts) > self.most:
+            self.parts.clear()
         cut = [self._words(text) for text in texts]
         words_of = np.fromiter(map(len, cut), np.int64, len(cut))
         words = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(cut)), np.int64, int(words_of.sum()))
         if new := len(self.known) + 1 - len(self.ends):
-            self._learn([*itertools.islice(reversed(self.known), new)][::-1])
+            self._learn(b" ".join([*itertools.islice(reversed(self.known), new)][::-1]))
         lengths = np.diff(self.ends)[words]
         upto = np.r_[0, np.cumsum(lengths)]
         ids = self.ids[np.repeat(self.ends[words] - upto[:-1], lengths) + np.arange(upto[-1])]
@@ -253,8 +278,12 @@ class Shard:
 
     def all_ids(self) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all documents in order, and where each document ends."""
-        known = np.r_[np.ones(self.base, np.int64), self.lengths]
-        return expand(self.symbols, self.rules, self.base), np.cumsum(known[self.symbols])[self.ends - 1]
+        made = expand(np.arange(self.base, self.base + len(self.rules)), self.rules, self.base)
+        ids_of = np.r_[np.arange(self.base), made].astype("<u4")
+        lengths = np.r_[np.ones(self.base, np.int64), self.lengths]
+        upto = np.cumsum(lengths[self.symbols])
+        shift = (np.cumsum(lengths) - lengths)[self.symbols] - upto + lengths[self.symbols]
+        return ids_of[np.repeat(shift, lengths[self.symbols]) + np.arange(upto[-1])], upto[self.ends - 1]
 
 
 def read_token_report(spark: SparkSession, path: str) -> DataFrame:
@@ -274,7 +303,7 @@ def read_token_report(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.itertuples():
                 shard = Shard(row)
                 ids, ends = shard.all_ids()
-                raw, starts = memoryview(ids.astype("<u4").tobytes()), np.r_[0, ends[:-1]]
+                raw, starts = memoryview(ids).cast("B"), np.r_[0, ends[:-1]]
                 sums = [zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                 names = pd.array(shard.doc_ids, dtype="Int64")
                 yield pd.DataFrame({"doc_id": names, "start": row.offset + row.before + starts, "n_tokens": ends - starts, "ids_crc32": sums})
