@@ -9,8 +9,9 @@ once each, all new words of a batch side by side.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,15 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from meterlake.llm.texts import Memo, in_slices, mix
+from meterlake.llm.texts import in_slices
+from meterlake.session import materialize
 
 #: Longer words are scored in parts of so many characters; longer pieces are not used.
 WORD, PIECE = 24, 10
 START = "▁"
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(rf"[^\W\d_]{{1,{WORD}}}")
 UNDETERMINED = "und"
 #: Share of a language's probability kept for characters that no piece covers.
 UNSEEN = 1e-7
+#: Words whose segmentations are worked out side by side.
+BLOCK = 10_000
 
 
 def pieces_of(vocabulary: str) -> list[str]:
@@ -42,35 +46,61 @@ class Lattice:
     """All segmentations of many words into known pieces."""
 
     def __init__(self, pieces: list[str]) -> None:
-        self.size = len(pieces)
         self.tables = {}
         for length in range(1, PIECE + 1):
-            own = [(i, p) for i, p in enumerate(pieces) if len(p) == length]
-            if own:
-                hashes = self._hashes(np.array([p for _, p in own]), length)[:, 0]
+            own = np.array([i for i, p in enumerate(pieces) if len(p) == length], np.int64)
+            if len(own):
+                hashes = next(itertools.islice(self._hashes(np.array([pieces[i] for i in own])), length - 1, None))[0]
                 order = np.argsort(hashes)
-                self.tables[length] = hashes[order], np.array([i for i, _ in own])[order]
+                slots = np.zeros(1 << 16, bool)
+                slots[self._slots(hashes)] = True
+                self.tables[length] = slots, hashes[order], own[order]
 
     @staticmethod
-    def _hashes(words: np.ndarray, length: int) -> np.ndarray:
-        """A hash of every substring of ``length`` characters."""
-        codes = words.view(np.uint32).reshape(len(words), -1).astype(np.uint64)
-        many = codes.shape[1] - length + 1
-        total = np.zeros((len(words), many), np.uint64)
-        for k in range(length):
-            total = total * np.uint64(0x9E3779B97F4A7C15) + codes[:, k : k + many] + np.uint64(1)
-        return mix(total)
-
-    def edges(self, words: np.ndarray) -> dict[int, np.ndarray]:
-        """By piece length: the piece at each start of each word, ``size`` where there is none."""
+    def _hashes(words: np.ndarray) -> Iterator[np.ndarray]:
+        """For substrings of one character, then two and so on: their hashes, by start and word."""
+        codes = words.view(np.uint32).reshape(len(words), -1).T.astype(np.uint64) + np.uint64(1)
+        total = np.zeros_like(codes)
+        for skipped in range(min(PIECE, len(codes))):
+            total = total[: len(codes) - skipped] * np.uint64(0x9E3779B97F4A7C15) + codes[skipped:]
+            yield total
+
+    @staticmethod
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return (hashes * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(48)
+
+    def edges(self, words: np.ndarray) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+        """By start and end, in order of the ends: the words that have a piece there, and those pieces."""
         found = {}
-        width = words.dtype.itemsize // 4
-        for length in range(1, min(PIECE, width) + 1):
-            wanted = self._hashes(words, length)
-            keys, ids = self.tables.get(length, (np.zeros(1, np.uint64), np.array([self.size])))
+        for length, hashes in enumerate(self._hashes(words), 1):
+            if length not in self.tables:
+                continue
+            slots, keys, ids = self.tables[length]
+            starts, rows = np.nonzero(slots[self._slots(hashes)])
+            wanted = hashes[starts, rows]
             at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-            found[length] = np.where(keys[at] == wanted, ids[at], self.size)
-        return found
+            real = keys[at] == wanted
+            rows, pieces = rows[real], ids[at[real]]
+            bounds = np.searchsorted(starts[real], np.arange(len(hashes) + 1))
+            for start in np.flatnonzero(np.diff(bounds)).tolist():
+                own = slice(bounds[start], bounds[start + 1])
+                found[start, start + length] = rows[own], pieces[own]
+        return dict(sorted(found.items(), key=lambda edge: edge[0][1]))
+
+
+def forward(words: np.ndarray, edges: dict, chances: np.ndarray) -> np.ndarray:
+    """Summed probability of all segmentations up to each position: positions, words, columns of ``chances``."""
+    width = words.dtype.itemsize // 4
+    sums = np.zeros((width + 1, len(words), chances.shape[1]))
+    sums[0] = 1.0
+    done = 0
+    for (start, end), (rows, pieces) in [*edges.items(), ((width, width), ([], []))]:
+        while done < end:
+            sums[done + 1] = sums[done] * UNSEEN
+            done += 1
+        if len(rows):
+            sums[end][rows] += sums[start][rows] * chances[pieces]
+    return sums
 
 
 @dataclass(frozen=True)
@@ -86,98 +116,91 @@ class LanguageModel:
         return Lattice(self.pieces)
 
     @functools.cached_property
-    def table(self) -> np.ndarray:
-        """Piece probabilities with a last row for unknown substrings."""
-        return np.vstack([self.chances, np.zeros(len(self.languages))])
-
-    def forward(self, words: np.ndarray, edges: dict[int, np.ndarray]) -> np.ndarray:
-        """Summed probability of all segmentations up to each position: words, positions, languages."""
-        width = words.dtype.itemsize // 4
-        sums = np.zeros((len(words), width + 1, len(self.languages)))
-        sums[:, 0] = 1.0
-        for end in range(1, width + 1):
-            for length in range(1, min(PIECE, end) + 1):
-                sums[:, end] += sums[:, end - length] * self.table[edges[length][:, end - length]]
-            sums[:, end] += sums[:, end - 1] * UNSEEN
-        return sums
+    def scorer(self) -> TextScorer:
+        """Kept with the model, so that a Python worker keeps its words from task to task."""
+        return TextScorer(self)
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word (START and up to WORD letters) in each language."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         scores = np.zeros((len(words), len(self.languages)))
-        for width in (6, 10, 16, WORD + 1):
-            for at in np.array_split(own := np.flatnonzero((lengths <= width) & (scores[:, 0] == 0)), len(own) // 20_000 + 1):
-                if len(at):
-                    group = np.array([words[i] for i in at], dtype=f"U{width}")
-                    sums = self.forward(group, self.lattice.edges(group))
-                    scores[at] = np.log(sums[np.arange(len(at)), lengths[at]])
+        order = np.argsort(lengths, kind="stable")
+        for at in np.array_split(order, len(words) // BLOCK + 1):
+            if len(at):
+                group = np.array([words[i] for i in at.tolist()])
+                scores[at] = np.log(forward(group, self.lattice.edges(group), self.chances)[lengths[at], np.arange(len(at))])
         return scores
 
     def expected(self, words: list[str], counts: np.ndarray, language: int) -> np.ndarray:
         """How often each piece is used over all segmentations of words seen ``counts`` times in a language."""
-        used = np.zeros(len(self.pieces) + 1)
-        for at in range(0, len(words), 20_000):
-            part, weight = words[at : at + 20_000], counts[at : at + 20_000]
-            width = max(map(len, part))
-            group, turned = np.array(part, dtype=f"U{width}"), np.arange(len(part))
-            lengths = np.fromiter(map(len, part), np.int64, len(part))
+        used = np.zeros(len(self.pieces))
+        chance = self.chances[:, language]
+        for at in range(0, len(words), BLOCK):
+            group = np.array(words[at : at + BLOCK])
+            turned, lengths = np.arange(len(group)), np.char.str_len(group)
             edges = self.lattice.edges(group)
-            ahead = self.forward(group, edges)[:, :, language]
-            chance = self.table[:, language]
-            behind = np.zeros((len(part), width + 1))
-            behind[turned, lengths] = 1.0
-            for start in range(width - 1, -1, -1):
-                for length in range(1, min(PIECE, width - start) + 1):
-                    behind[:, start] += behind[:, start + length] * chance[edges[length][:, start]]
-                behind[:, start] += behind[:, start + 1] * UNSEEN
-            total = ahead[turned, lengths]
-            for length, piece in edges.items():
-                starts = piece.shape[1]
-                share = ahead[:, :starts] * chance[piece] * behind[:, length : length + starts] * (weight / total)[:, None]
-                used += np.bincount(piece.ravel(), share.ravel(), len(used))
-        return used[:-1]
+            ahead = forward(group, edges, chance[:, None])[:, :, 0]
+            behind = np.zeros_like(ahead)
+            behind[lengths, turned] = 1.0
+            weight = counts[at : at + BLOCK] / ahead[lengths, turned]
+            for start in range(len(ahead) - 2, -1, -1):
+                behind[start] += behind[start + 1] * UNSEEN
+                for end in range(start + 1, min(start + PIECE, len(ahead) - 1) + 1):
+                    if (start, end) in edges:
+                        rows, pieces = edges[start, end]
+                        share = chance[pieces] * behind[end][rows]
+                        behind[start][rows] += share
+                        np.add.at(used, pieces, ahead[start][rows] * share * weight[rows])
+        return used
 
 
 def words_in(text: str) -> list[str]:
-    """The lower-cased words of a text as START and letters, long ones in parts."""
-    found = LETTERS.findall(text.lower())
-    return [START + word[i : i + WORD] for word in found for i in range(0, len(word), WORD)]
+    """The lower-cased words of a text, long ones in parts."""
+    return LETTERS.findall(text.lower())
 
 
 def fit(labelled: DataFrame, vocabulary: str, sample: int = 10_000, rounds: int = 2) -> LanguageModel:
     """Learn the piece probabilities from the columns text and lang.
 
     About ``sample`` rows take part, chosen by a hash of their text; rows with a
-    null in either column don't. Each of the ``rounds`` is one Spark job that
-    counts expected piece uses per language; only those sums, as many as
-    pieces times languages, reach the driver.
+    null in either column don't. Their words are counted once per language. Each
+    of the ``rounds`` is one Spark job over those counts that adds up expected
+    piece uses; only the sums, as many as pieces times languages, reach the driver.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
-    rows = labelled.count()
-    if rows > sample:
-        kept = int(sample / rows * 2**32)
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < kept)
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().collect())
+    rows_of = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    languages, rows = sorted(rows_of), sum(rows_of.values())
     pieces = pieces_of(vocabulary)
     if not languages:
         return LanguageModel([], pieces, np.zeros((len(pieces), 0)))
+    if rows > sample:
+        kept = int(sample / rows * 2**32)
+        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < kept)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, texts in batch.groupby("lang")["text"]:
+                for part in in_slices(texts):
+                    seen = Counter(itertools.chain.from_iterable(map(words_in, part)))
+                    if seen:
+                        yield pd.DataFrame({"lang": lang, "word": list(seen), "seen": list(seen.values())})
+
+    counts = labelled.mapInPandas(counted, "lang string, word string, seen long").groupBy("lang", "word").agg(F.sum("seen").alias("seen"))
+    counts = materialize(counts)
     model = LanguageModel(languages, pieces, np.full((len(pieces), len(languages)), 1 / len(pieces)))
     for _ in range(rounds):
-        shared = labelled.sparkSession.sparkContext.broadcast((languages, pieces, model.chances))
+        shared = labelled.sparkSession.sparkContext.broadcast(model)
 
         def uses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            now = LanguageModel(*shared.value)
+            now = shared.value
             for batch in batches:
-                for lang, texts in batch.groupby("lang")["text"]:
-                    for part in in_slices(texts):
-                        seen = Counter(word for text in part for word in words_in(text))
-                        words = sorted(seen, key=len)
-                        if words:
-                            used = now.expected(words, np.array([seen[w] for w in words], float), now.languages.index(lang))
-                            at = np.flatnonzero(used)
-                            yield pd.DataFrame({"lang": lang, "piece": at, "used": used[at]})
-
-        sums = labelled.mapInPandas(uses, "lang string, piece long, used double").groupBy("lang", "piece").agg(F.sum("used").alias("used")).toPandas()
+                for lang, words in batch.groupby("lang"):
+                    words = words.iloc[np.argsort(words["word"].str.len())]
+                    used = now.expected((START + words["word"]).tolist(), words["seen"].to_numpy(float), now.languages.index(lang))
+                    at = np.flatnonzero(used)
+                    yield pd.DataFrame({"lang": lang, "piece": at, "used": used[at]})
+
+        sums = counts.mapInPandas(uses, "lang string, piece long, used double").groupBy("lang", "piece").agg(F.sum("used").alias("used")).toPandas()
         table = np.full(model.chances.shape, 0.01)
         np.add.at(table, (sums["piece"].to_numpy(int), sums["lang"].map(languages.index).to_numpy(int)), sums["used"].to_numpy())
         model = LanguageModel(languages, pieces, table / table.sum(axis=0))
@@ -185,33 +208,35 @@ def fit(labelled: DataFrame, vocabulary: str, sample: int = 10_000, rounds: int
 
 
 class TextScorer:
-    """Scores whole texts, with the log-likelihoods of recurring words kept."""
+    """Scores whole texts, with the log-likelihoods of up to about ``most`` recurring words kept."""
 
-    def __init__(self, model: LanguageModel) -> None:
+    def __init__(self, model: LanguageModel, most: int = 800_000) -> None:
         self.model = model
-        self.memo = Memo(self._chunks, most=500_000)
-        self.scores = np.zeros((0, len(model.languages)))
-
-    def _chunks(self, chunks: list[str]) -> range:
-        """Row numbers of the chunks' summed word scores; row 0 and others without letters hold zeros."""
-        if not self.memo:
-            self.scores = self.scores[:0]
-        words = [words_in(chunk) for chunk in chunks]
-        owner = np.repeat(np.arange(len(chunks)), np.fromiter(map(len, words), np.int64, len(words)))
-        each = self.model.word_scores([word for found in words for word in found])
-        sums = np.column_stack([np.bincount(owner, each[:, k], len(chunks)) for k in range(each.shape[1])])
-        first = len(self.scores)
-        self.scores = np.vstack([self.scores, sums])
-        return range(first, first + len(chunks))
+        self.most = most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: defaultdict[str, int] = defaultdict(itertools.count().__next__)  # a new word gets the next number
+        self.scores = np.zeros((0, len(self.model.languages)))
+
+    def _learn(self, words: list[str]) -> None:
+        """Score new words; those of signs that only count as letters in patterns, such as fractions, get zeros."""
+        scores = self.model.word_scores([START + word for word in words])
+        scores[[i for i, word in enumerate(words) if not word.isalpha() and not any(map(str.isalpha, word))]] = 0.0
+        self.scores = np.vstack([self.scores, scores])
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its share of the likelihood."""
         if not self.model.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        cut = [text.split() for text in texts]
-        self.memo.learn(cut)
-        zero = np.zeros((1, len(self.model.languages)))
-        total = np.vstack([self.scores[[self.memo[c] for c in chunks]].sum(axis=0) if chunks else zero for chunks in cut])
+        if len(self.known) > self.most:
+            self._forget()
+        cut = [words_in(text) for text in texts]
+        owner = np.repeat(np.arange(len(cut)), np.fromiter(map(len, cut), np.int64, len(cut)))
+        words = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(cut)), np.int64, len(owner))
+        if new := len(self.known) - len(self.scores):
+            self._learn([*itertools.islice(reversed(self.known), new)][::-1])
+        total = np.column_stack([np.bincount(owner, column[words], len(cut)) for column in self.scores.T])
         best = total.argmax(axis=1)
         share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
         some = total.min(axis=1) < 0
@@ -225,11 +250,11 @@ def language_of(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
     Texts that are null or have no letter get "und" and 0, and so does every
     text if nothing was learned. Ties go to the first language by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.pieces, model.chances))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = TextScorer(LanguageModel(*shared.value))
+        scorer = shared.value.scorer
         for batch in batches:
             parts = [scorer.predict(part) for part in in_slices(batch)]
             yield pd.DataFrame({"lang": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]}, columns=["lang", "score"])
