@@ -115,11 +115,6 @@ class LanguageModel:
     def lattice(self) -> Lattice:
         return Lattice(self.pieces)
 
-    @functools.cached_property
-    def scorer(self) -> TextScorer:
-        """Kept with the model, so that a Python worker keeps its words from task to task."""
-        return TextScorer(self)
-
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-likelihood of each word (START and up to WORD letters) in each language."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -210,7 +205,7 @@ def fit(labelled: DataFrame, vocabulary: str, sample: int = 10_000, rounds: int
 class TextScorer:
     """Scores whole texts, with the log-likelihoods of up to about ``most`` recurring words kept."""
 
-    def __init__(self, model: LanguageModel, most: int = 800_000) -> None:
+    def __init__(self, model: LanguageModel, most: int = 300_000) -> None:
         self.model = model
         self.most = most
         self._forget()
@@ -254,7 +249,7 @@ def language_of(docs: DataFrame, text: Column, model: LanguageModel) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scorer = shared.value.scorer
+        scorer = TextScorer(shared.value)
         for batch in batches:
             parts = [scorer.predict(part) for part in in_slices(batch)]
             yield pd.DataFrame({"lang": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]}, columns=["lang", "score"])

@@ -132,7 +132,7 @@ class WordEncoder:
     PARTS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+|[0-9 ]|[!-/:-@[-`{-~]+")
     PLAIN = re.compile("[!-&(-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
-    def __init__(self, definition: str, most: int = 600_000) -> None:
+    def __init__(self, definition: str, most: int = 300_000) -> None:
         self.library = Tokenizer.from_str(definition)
         self.size = self.library.get_vocab_size(with_added_tokens=True)
         self.special = [t.content.lower().encode() for t in self.library.get_added_tokens_decoder().values()]
