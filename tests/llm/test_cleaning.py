@@ -110,7 +110,7 @@ def test_secret_spans_and_links(spark):
     # All credentials are made up for the test.
     access, key = "AKIA" + "Q7" * 8, "wJalr/" + "Xy9+" * 8 + "Zz"
     near, far = f"é id {access} then {key} at https://db.example.org/x", f"{access} " + "far " * 100 + f"{key} https://db.example.org"
-    texts = odd_texts() + [near, far, near, "Token==abcdef, secret=token: 'abcdefgh'", "deadbeef" * 3, "x" + "0a" * 11, key, 'API_KEY" : "abc" passwd=123456']
+    texts = odd_texts() + [near, far, near, "Token==abcdef, secret=token: 'abcdefgh'", "deadbeef" * 3, "x" + "0a" * 11, key, 'API_KEY" : "abc" passwd=123456', f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n"]
     found = {r.doc_id: r for r in secrets.secret_report(frame(spark, texts)).collect()}
     assert len(found) == len(texts)
     kinds = ((r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6), (r"AKIA[A-Z0-9]+", 0, 20), (r"[0-9a-f]+", 0, 24))
@@ -122,4 +122,5 @@ def test_secret_spans_and_links(spark):
     assert [s.split(":")[0] for s in found[first].spans.split(",")] == ["access", "key", "endpoint"]
     assert [s.split(":")[0] for s in found[first + 1].spans.split(",")] == ["access"]
     assert found[first + 6].spans == ""
+    assert found[len(texts) - 1].spans == "access:18:38,key:61:101"
     assert secrets.secret_report(frame(spark, [])).count() == 0
