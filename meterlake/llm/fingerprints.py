@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from meterlake.session import materialize
 
 SUBSETS = 64
-#: Document frequencies are kept for this many hashed terms, a fixed size whatever the corpus.
-SLOTS = 1 << 22
+#: A lookup of the lexicon compares a term with up to about this many others.
+BUCKET = 8
 #: Documents put in order together.
 SLICE_ROWS = 5_000
 NO_ID = -(1 << 63)
@@ -27,21 +27,21 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
-def lexicon(docs: DataFrame, least: int = 2, share: float = 0.02, common: int = 20) -> DataFrame:
-    """One row with ``bits``, a map of the terms found in at least ``least`` documents and at most this share of them.
+def lexicon(docs: DataFrame, least: int = 2, share: float = 0.02, common: int = 20) -> tuple[DataFrame, int]:
+    """The terms found in at least ``least`` documents and at most this share of them, and the number of buckets they are in.
 
     In a small corpus, a term may be in ``common`` documents whatever their share.
-    Terms are counted by slot, all documents included; 64 slots make one number.
+    Every term is counted by itself. The result has one row with ``buckets``, an array
+    that holds a term at the place of its hash modulo the number of buckets.
     """
     most = max(common, int(docs.count() * share))
-    slot = F.explode(F.transform(terms(F.col("text")), lambda t: F.pmod(t, F.lit(SLOTS))))
-    counts = docs.where("text is not null").select(slot.alias("slot")).groupBy("slot").agg(F.count("*").alias("documents"))
-    band = counts.where(F.col("documents").between(least, most))
-    bit = F.expr("shiftleft(1L, cast(slot % 64 as int))")
-    words = band.groupBy(F.floor(F.col("slot") / 64).alias("id")).agg(F.bit_or(bit).alias("bits"))
-    every = docs.sparkSession.range(SLOTS // 64).join(words, "id", "left")
-    ordered = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))
-    return every.agg(F.transform(ordered, lambda x: x["bits"]).alias("bits"))
+    counts = docs.where("text is not null").select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
+    band = materialize(counts.where(F.col("documents").between(least, most)).select("term"))
+    size = 1 << (band.count() // BUCKET).bit_length()
+    words = band.groupBy(F.pmod("term", F.lit(size)).alias("id")).agg(F.collect_list("term").alias("terms"))
+    every = docs.sparkSession.range(size).join(words, "id", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("id", F.coalesce("terms", F.array().cast("array<long>")).alias("terms"))))
+    return materialize(every.agg(F.transform(ordered, lambda x: x["terms"]).alias("buckets"))), size
 
 
 def let(value: Column, use) -> Column:
@@ -71,16 +71,15 @@ def subset_hashes(own: Column, level: Column) -> Column:
     return F.aggregate(near, start, add, lambda state: F.concat(state["done"], entry(state)))
 
 
-def fingerprint(text: Column, bits: Column) -> Column:
+def fingerprint(text: Column, buckets: Column, size: int) -> Column:
     """level, and the hashes of subsets with one 2**level-th of the lexicon (wide) and with half that (fine).
 
     The level follows the number of terms, so that a subset holds about one term of a text of any length.
-    Texts without a term in the lexicon use all their terms.
+    Texts without a term in the lexicon, given as ``size`` buckets, use all their terms.
     """
 
     def known(t: Column) -> Column:
-        slot = F.pmod(t, F.lit(SLOTS))
-        return F.getbit(F.element_at(bits, F.shiftright(slot, 6).cast("int") + 1), slot.bitwiseAND(63).cast("int")) == 1
+        return F.array_contains(F.element_at(buckets, F.pmod(t, F.lit(size)).cast("int") + 1), t)
 
     def hashed(own: Column) -> Column:
         level = F.ceil(F.log2(F.size(own) + 1)).cast("int")
@@ -141,19 +140,27 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     replaced by the first as many of the next document by doc_id. Null texts count as
     empty, documents without an id come first, equal ids are ordered by text.
     """
-    bits = materialize(lexicon(docs))
+    words, size = lexicon(docs)
+    # Each select takes the buckets once and all else from plain columns, so Spark puts them in place instead of copying them for every row.
     text = F.coalesce(F.col("text"), F.lit(""))
-    own = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("number"), text.alias("text"), F.xxhash64(text).alias("tie"), F.char_length(text).alias("n_chars"))
-    own = own.withColumn("bits", bits.scalar()).withColumn("own", fingerprint(F.col("text"), F.col("bits"))).drop("bits")
+    own = docs.select("doc_id", "text", words.scalar().alias("buckets")).select(
+        "doc_id",
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("number"),
+        text.alias("text"),
+        F.xxhash64(text).alias("tie"),
+        F.char_length(text).alias("n_chars"),
+        fingerprint(text, F.col("buckets"), size).alias("own"),
+    )
     both = with_next(own, "number", "tie", ["text", "own"])
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("next_text", half))
-    both = both.select("doc_id", "n_chars", "own", "next_own", edited.alias("edited"))
-    both = both.withColumn("bits", bits.scalar()).withColumn("other", fingerprint(F.col("edited"), F.col("bits")))
+    both = both.withColumn("buckets", words.scalar()).select(
+        "doc_id", "n_chars", "own", "next_own", F.sha2(edited.cast("binary"), 256).alias("edited_sha256"), fingerprint(edited, F.col("buckets"), size).alias("other")
+    )
     return both.select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "edited_sha256",
         fingerprint_text(F.col("own")).alias("fingerprint"),
         fingerprint_text(F.col("other")).alias("edited_fingerprint"),
         likeness(F.col("own"), F.col("other")).alias("near_edited"),

@@ -63,6 +63,14 @@ def test_edited_texts_stay_closer_than_other_texts(spark):
     assert fingerprints.fingerprint_report(frame(spark, [])).count() == 0
 
 
+def test_words_of_one_document_stay_out_of_the_lexicon(spark):
+    shared = sentence(random.Random(6), 50)
+    single = [" ".join(f"w{n}" for n in range(k, k + 2000)) for k in range(0, 200_000, 2000)]
+    few, many = [f"{shared} {single[0]}", shared], [f"{shared} {single[0]}", shared, *single[1:]]
+    alone, among = (fingerprints.fingerprint_report(frame(spark, texts)).where("doc_id = 0").first() for texts in (few, many))
+    assert alone.fingerprint == among.fingerprint
+
+
 def test_next_rows_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "SLICE_ROWS", 3)
     rows = spark.createDataFrame([(n, n % 7) for n in random.Random(1).sample(range(-50, 1000, 5), 40)], "n long, tie long")
