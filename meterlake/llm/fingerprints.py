@@ -4,6 +4,8 @@ Terms that are neither too common nor unique make up the lexicon. It is split at
 random into many small subsets; a document's fingerprint hashes, for each of SUBSETS
 subsets, the sorted distinct terms that it has there. An edit changes only the subsets
 that its words fall into, so the share of equal hashes tells how alike two texts are.
+One more hash takes in the terms of the whole lexicon, so that every term counts and
+only texts with the same terms have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -72,7 +74,7 @@ def subset_hashes(own: Column, level: Column) -> Column:
 
 
 def fingerprint(text: Column, buckets: Column, size: int) -> Column:
-    """level, and the hashes of subsets with one 2**level-th of the lexicon (wide) and with half that (fine).
+    """level, and the hashes of subsets with one 2**level-th of the lexicon (wide) and with half that (fine), each with that of the whole.
 
     The level follows the number of terms, so that a subset holds about one term of a text of any length.
     Texts without a term in the lexicon, given as ``size`` buckets, use all their terms.
@@ -83,7 +85,8 @@ def fingerprint(text: Column, buckets: Column, size: int) -> Column:
 
     def hashed(own: Column) -> Column:
         level = F.ceil(F.log2(F.size(own) + 1)).cast("int")
-        return let(level, lambda n: F.struct(n.alias("level"), subset_hashes(own, n).alias("wide"), subset_hashes(own, n + 1).alias("fine")))
+        whole = F.array(F.xxhash64(F.sort_array(own)))
+        return let(level, lambda n: F.struct(n.alias("level"), F.concat(subset_hashes(own, n), whole).alias("wide"), F.concat(subset_hashes(own, n + 1), whole).alias("fine")))
 
     return let(terms(text), lambda every: let(let(F.filter(every, known), lambda band: F.when(F.size(band) > 0, band).otherwise(every)), hashed))
 

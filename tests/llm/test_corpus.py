@@ -71,6 +71,13 @@ def test_words_of_one_document_stay_out_of_the_lexicon(spark):
     assert alone.fingerprint == among.fingerprint
 
 
+def test_every_term_of_a_long_text_counts(spark):
+    base = " ".join(f"w{n}" for n in range(3000))
+    found = fingerprints.fingerprint_report(frame(spark, [f"{base} other{k % 5}" for k in range(10)])).collect()
+    assert len({r.fingerprint for r in found}) == 5
+    assert all(0.9 < r.near_next < 1 for r in found)
+
+
 def test_next_rows_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "SLICE_ROWS", 3)
     rows = spark.createDataFrame([(n, n % 7) for n in random.Random(1).sample(range(-50, 1000, 5), 40)], "n long, tie long")
