@@ -157,20 +157,20 @@ def words_in(text: str) -> list[str]:
 def fit(labelled: DataFrame, vocabulary: str, sample: int = 10_000, rounds: int = 2) -> LanguageModel:
     """Learn the piece probabilities from the columns text and lang.
 
-    About ``sample`` rows take part, chosen by a hash of their text; rows with a
-    null in either column don't. Their words are counted once per language. Each
+    Of each language, all rows take part, or about ``sample`` if it has more, chosen
+    by a hash of their text; rows with a null in either column don't. Their words are counted once per language. Each
     of the ``rounds`` is one Spark job over those counts that adds up expected
     piece uses; only the sums, as many as pieces times languages, reach the driver.
     """
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
     rows_of = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
-    languages, rows = sorted(rows_of), sum(rows_of.values())
+    languages = sorted(rows_of)
     pieces = pieces_of(vocabulary)
     if not languages:
         return LanguageModel([], pieces, np.zeros((len(pieces), 0)))
-    if rows > sample:
-        kept = int(sample / rows * 2**32)
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < kept)
+    if large := {lang: int(sample / rows * 2**32) for lang, rows in rows_of.items() if rows > sample}:
+        kept = F.create_map(*[x for lang, share in large.items() for x in (F.lit(lang), F.lit(share).cast("long"))])[F.col("lang")]
+        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**32)) < F.coalesce(kept, F.lit(2**32)))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -35,6 +35,14 @@ def test_languages_of_held_out_documents(spark):
     assert len(found) > 150 and sum(r.lang == r.lang_pred for r in found) >= 0.98 * len(found)
 
 
+def test_rare_languages_are_learned_in_full(spark):
+    rng = random.Random(7)
+    rows = [(sentence(rng, 5), "common") for _ in range(2000)] + [("zwei kleine worte", "rare")]
+    model = language.fit(spark.createDataFrame(rows, "text string, lang string"), PIECES, sample=20)
+    assert model.languages == ["common", "rare"]
+    assert all(column.max() > column.min() for column in model.chances.T)
+
+
 def test_language_of_odd_rows(spark):
     docs = frame(spark, odd_texts())
     found = {r.doc_id: r for r in language.identify_languages(docs, PIECES).collect()}
