@@ -24,8 +24,10 @@ from sentencepiece import SentencePieceProcessor
 from meterlake.llm.texts import in_slices
 from meterlake.session import materialize
 
-#: Longer words are scored in parts of so many characters; longer pieces are not used.
-WORD, PIECE = 24, 10
+#: Longer words are scored in parts of so many characters.
+WORD = 24
+#: The longest piece that fits: a whole word with START.
+PIECE = WORD + 1
 START = "▁"
 LETTERS = re.compile(rf"[^\W\d_]{{1,{WORD}}}")
 UNDETERMINED = "und"

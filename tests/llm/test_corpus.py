@@ -29,6 +29,14 @@ def test_forward_sums_all_segmentations():
     assert score == pytest.approx(0.15 * (0.2 * 0.2 * 0.25 + 0.1 * 0.25 + 0.2 * 0.3), rel=1e-4)
 
 
+def test_long_pieces_count():
+    import numpy as np
+
+    assert "▁international" in language.pieces_of(PIECES)
+    model = language.LanguageModel(["x"], ["▁international"], np.array([[0.5]]))
+    assert np.exp(model.word_scores(["▁international"])[0, 0]) == pytest.approx(0.5)
+
+
 def test_languages_of_held_out_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     found = language.identify_languages(docs, PIECES).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
