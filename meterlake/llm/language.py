@@ -277,8 +277,10 @@ def identify_languages(docs: DataFrame, vocabulary: str, sample: int = 10_000) -
 
 
 def drop_unidentified(docs: DataFrame, vocabulary: str, sample: int = 10_000) -> DataFrame:
-    """The documents whose language can be told, with the columns of ``docs``; texts without letters go.
+    """The documents whose language can be told, with the columns of ``docs``.
 
+    Only texts without letters are rejected. The predicted language and its score
+    don't decide, so short texts and those in languages that were not learned stay.
     The model learns from the labels of the documents themselves; if there are none, all texts with letters stay.
     """
     model = fit(docs, vocabulary, sample)
