@@ -3,6 +3,7 @@
     python -m meterlake daily    --lake ROOT --raw FOLDER --zones CSV [--strict]
     python -m meterlake validate --lake ROOT [--out PATH]
     python -m meterlake publish  --lake ROOT --jdbc-url URL --user NAME --password-file FILE
+    python -m meterlake rollback --lake ROOT --run BATCH_ID
     python -m meterlake report   NAME --tables FOLDER --out PATH
 
 Works the same under ``spark-submit``; the session takes the cluster's
@@ -62,6 +63,10 @@ def parser() -> argparse.ArgumentParser:
     publish.add_argument("--password-file", required=True, type=Path)
     publish.add_argument("--driver", default=None, help="JDBC driver class, if the URL needs one")
 
+    rollback = sub.add_parser("rollback", help="return all layers to their state after an earlier run")
+    rollback.add_argument("--lake", required=True)
+    rollback.add_argument("--run", help="batch id of the run; without it the runs are listed")
+
     report = sub.add_parser("report", help="one report over a folder of source tables")
     report.add_argument("name", choices=report_names())
     source = report.add_mutually_exclusive_group(required=True)
@@ -95,6 +100,14 @@ def main(argv: list[str] | None = None) -> int:
             for row in lines.orderBy("report", "position").toLocalIterator():
                 print(f"{row.report}\t{row.position}\t{row.line}")
         return 0
+    if args.command == "rollback":
+        lake = Lake(spark, args.lake)
+        if not args.run:
+            print("\n".join(lake.runs()))
+            return 0
+        for row in stages.rollback(spark, lake, args.run).collect():
+            print(f"{row.table_name}\t{row.rows_before}\t{row.rows_after}")
+        return 0
     if args.command == "publish":
         statuses = stages.publish_marts(spark, Lake(spark, args.lake), jdbc_target(args)).collect()
         for row in statuses:

@@ -253,3 +253,26 @@ def dashboard(daily: DataFrame, hourly: DataFrame, routes: DataFrame, k: int = 1
         rows = rows.withColumnsRenamed(renamed).withColumn("section", F.lit(name))
         parts.append(rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in layout]))
     return reduce(DataFrame.union, parts)
+
+
+def revenue_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Zone-days whose trips or revenue differ between two states of the daily revenue mart.
+
+    Revenues within a relative ``tolerance`` are equal, as are two NaN. A
+    zone-day that only one state has is listed with null for the other.
+    """
+    keys = ["pickup_date", "pickup_borough", "pickup_zone"]
+    figures = ["total_trips", "total_revenue"]
+    old = before.select(*[F.col(k).alias(f"old_{k}") for k in keys], *[F.col(f).alias(f"{f}_before") for f in figures])
+    new = after.select(*keys, *[F.col(f).alias(f"{f}_after") for f in figures])
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys])
+    was, now = F.col("total_revenue_before"), F.col("total_revenue_after")
+    gap = F.abs(now - was)
+    near = was.eqNullSafe(now) | ((gap <= tolerance * F.greatest(F.abs(was), F.abs(now))) & (gap < float("inf")))
+    same = F.col("total_trips_before").eqNullSafe(F.col("total_trips_after")) & F.coalesce(near, F.lit(False))
+    # A zone-day without a name still has a count, which tells on which side it was found.
+    found = F.col("total_trips_after").isNotNull()
+    return old.join(new, same_key, "full").where(~same).select(
+        *[F.when(found, F.col(k)).otherwise(F.col(f"old_{k}")).alias(k) for k in keys],
+        *[F.col(f"{f}_{side}") for f in figures for side in ("before", "after")],
+    )

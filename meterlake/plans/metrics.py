@@ -33,7 +33,7 @@ def push_gauges(
     who = instance or default_instance()
     rows = [(at, job, who, name, float(value)) for name, value in gauges.items()]
     try:
-        lake.append(lake.spark.createDataFrame(rows, METRIC_SAMPLE_SCHEMA), *METRICS_TABLE)
+        lake.append(lake.spark.createDataFrame(rows, METRIC_SAMPLE_SCHEMA), *METRICS_TABLE, in_place=True)
         return True
     except Exception:
         log.exception("could not push gauges of %s", job)

@@ -27,14 +27,17 @@ from meterlake.schema import (
     GOLD_DQ_SUMMARY,
     GOLD_HOURLY,
     GOLD_ROUTES,
+    LOADED_FILES,
     QUARANTINE_TRIPS,
+    RUN_TABLES,
     SERVING_TABLES,
     SILVER_TRIPS,
     ZONE_COLUMNS,
 )
+from meterlake.sources.deliveries import current_trips, load_trip_files
 from meterlake.sources.files import scan_trip_files, scan_zone_csv
 from meterlake.sources.jdbc import JdbcTarget, write_mart
-from meterlake.sources.lake import Lake, written
+from meterlake.sources.lake import Lake, UnknownRunError, written
 from meterlake.streaming.ingest import ingest_trip_files
 
 log = logging.getLogger(__name__)
@@ -71,19 +74,20 @@ def bronze_stage(
 ) -> StageReport:
     """Load raw trip files and the zone CSV, stamp lineage, store both bronze tables.
 
-    With ``incremental`` only files not loaded before are appended (see
-    :mod:`meterlake.streaming.ingest`); otherwise every file is written in
-    ``mode``. Zones are small and always replaced in full when incremental.
+    With ``incremental`` only deliveries not loaded before are added (see
+    :mod:`meterlake.sources.deliveries`), by the file stream if one writes the
+    table; otherwise every file is loaded in ``mode``. Zones are small and
+    always replaced in full when incremental.
     """
     started = time.monotonic()
     stamp = stamp or RunStamp()
-    if incremental:
+    zone_mode = "overwrite" if incremental else mode
+    if incremental and lake.is_streamed(*BRONZE_TRIPS):
         trips_written = ingest_trip_files(spark, lake, raw_folder, stamp)
-        zone_mode = "overwrite"
+    elif incremental or mode == "overwrite":
+        trips_written = load_trip_files(spark, lake, raw_folder, stamp, replace=not incremental)
     else:
-        trips = audit_stamp(scan_trip_files(spark, raw_folder), stamp)
-        trips_written = lake.write(trips, *BRONZE_TRIPS, mode=mode)
-        zone_mode = mode
+        trips_written = lake.write(audit_stamp(scan_trip_files(spark, raw_folder), stamp), *BRONZE_TRIPS, mode=mode)
     zones = audit_stamp(scan_zone_csv(spark, zone_csv), stamp)
     zones_written = lake.write(zones, *BRONZE_ZONES, mode=zone_mode)
     elapsed = time.monotonic() - started
@@ -109,12 +113,13 @@ def silver_stage(
 ) -> StageReport:
     """Split bronze trips by the rules, store the quarantine (always) and the silver table.
 
+    Of a file that was delivered more than once only the latest delivery counts.
     The split counts (total, valid, rejected, unclassified) are observed
     during the quarantine write, so they cost no extra pass. Unclassified
     rows go to neither table unless ``strict`` quarantines them.
     """
     started = time.monotonic()
-    bronze = lake.read(*BRONZE_TRIPS)
+    bronze = current_trips(lake)
     zones = lake.read(*BRONZE_ZONES).select(*ZONE_COLUMNS)
     split = Observation("silver_split")
     observed = bronze.observe(split, *quality.split_counts(rules))
@@ -209,9 +214,12 @@ def daily_layers(
 
     Bronze takes only files not loaded before; silver and gold are rebuilt
     from the whole bronze table and overwritten, so a rerun after a failed
-    or stopped run leaves the same tables as one clean run.
+    or stopped run leaves the same tables as one clean run. When all stages
+    succeed, the state of the lake is kept under the stamp's batch id
+    (see :func:`rollback`).
     Returns ``(stage, status)`` with status succeeded, failed or not_run.
     """
+    stamp = stamp or RunStamp()
     steps: list[Callable[[], StageReport]] = [
         lambda: bronze_stage(spark, lake, raw_folder, zone_csv, stamp=stamp, incremental=True, instance=instance),
         lambda: silver_stage(spark, lake, mode="overwrite", strict=strict, instance=instance),
@@ -230,9 +238,38 @@ def daily_layers(
             log.exception("stage %s failed", stage)
             statuses.append((stage, "failed"))
             failed = True
+    if not failed:
+        lake.mark_run(stamp.batch_id)
     return statuses
 
 
+def rollback(spark: SparkSession, lake: Lake, batch_id: str) -> DataFrame:
+    """Return all layers together to their state after an earlier successful run.
+
+    One row per table with its rows before and after. Files loaded since that
+    run are forgotten, so the next daily run loads them again. The stage gauges
+    stay. An unknown batch id is an error and changes nothing.
+    """
+
+    def rows() -> dict[str, int]:
+        return {_name(t): lake.read(*t).count() if lake.exists(*t) else 0 for t in RUN_TABLES}
+
+    if batch_id not in lake.runs():
+        raise UnknownRunError(batch_id)
+    before = rows()
+    lake.restore(batch_id, [*RUN_TABLES, LOADED_FILES])
+    after = rows()
+    return spark.createDataFrame([(t, n, after[t]) for t, n in before.items()], "table_name string, rows_before bigint, rows_after bigint")
+
+
+def revenue_restatement(lake: Lake, before: str, after: str) -> DataFrame:
+    """Figures of the daily revenue mart that changed between two runs, named by their batch ids.
+
+    The figures are those stored at the time. An unknown batch id is an error.
+    """
+    return reports.revenue_changes(lake.read(*GOLD_DAILY_REVENUE, run=before), lake.read(*GOLD_DAILY_REVENUE, run=after))
+
+
 def stage_statuses(spark: SparkSession, statuses: list[tuple[str, str]]) -> DataFrame:
     """The ``stage, status`` rows of a daily run as a DataFrame."""
     return spark.createDataFrame(statuses, "stage string, status string")
@@ -243,7 +280,7 @@ def stage_statuses(spark: SparkSession, statuses: list[tuple[str, str]]) -> Data
 
 def _as_lines(report: str, df: DataFrame) -> DataFrame:
     """Each row as ``report, position, line``: values joined by `` | ``, null as NULL."""
-    plain = {c: F.call_function("format_number", F.col(c), F.lit("0.######")) if kind == "double" else F.col(c).cast("string") for c, kind in df.dtypes}
+    plain = {c: F.call_function("format_number", F.col(c), F.lit("0.0#####")) if kind == "double" else F.col(c).cast("string") for c, kind in df.dtypes}
     values = [F.coalesce(text, F.lit("NULL")) for c, text in plain.items() if c != "position"]
     return df.select(
         F.lit(report).alias("report"),

@@ -19,7 +19,7 @@ from meterlake.operators import enrich, marts, monitoring, quality, reports
 from meterlake.operators.audit import RunStamp, audit_stamp
 from meterlake.operators.serving import serving_type_cast as _serving_type_cast
 from meterlake.schema import GOLD_BOROUGHS, GOLD_DAILY_REVENUE, GOLD_DQ_SUMMARY, GOLD_HOURLY, GOLD_ROUTES, SILVER_TRIPS
-from meterlake.session import materialize, run_dir
+from meterlake.session import materialize, run_dir, shared_dir
 from meterlake.sources.lake import Lake
 from meterlake.streaming import gauges as gauge_stream
 from meterlake.streaming import requests as request_stream
@@ -169,8 +169,11 @@ def silver_trips(
     ingested_at: datetime | None = None,
     batch_id: str | None = None,
 ) -> DataFrame:
-    """Store the silver table (replacing any previous one) and return its rows."""
-    lake = _lake(spark, lake_root, "silver")
+    """Store the silver table, replacing the previous one, and return its rows.
+
+    Without a lake root the table lies in the session's shared folder, the same one for every call.
+    """
+    lake = Lake(spark, lake_root or f"{shared_dir(spark).rstrip('/')}/lake")
     lake.overwrite(silver_frame(spark, source_dir, ingested_at, batch_id, lineage=True), *SILVER_TRIPS)
     return lake.read(*SILVER_TRIPS)
 

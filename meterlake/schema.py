@@ -124,6 +124,20 @@ GOLD_ROUTES = ("gold", "route_summary")
 GOLD_BOROUGHS = ("gold", "borough_breakdown")
 GOLD_DQ_SUMMARY = ("gold", "data_quality_summary")
 METRICS_TABLE = ("metrics", "stage_metrics")
+# The trip files whose rows bronze holds.
+LOADED_FILES = ("bronze", "loaded_files")
+
+# The tables that a daily run leaves behind.
+RUN_TABLES = (
+    BRONZE_TRIPS,
+    BRONZE_ZONES,
+    SILVER_TRIPS,
+    QUARANTINE_TRIPS,
+    GOLD_DAILY_REVENUE,
+    GOLD_HOURLY,
+    GOLD_ROUTES,
+    GOLD_DQ_SUMMARY,
+)
 
 # Gold folder -> serving table name.
 SERVING_TABLES: dict[str, str] = {

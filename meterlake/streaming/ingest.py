@@ -5,14 +5,16 @@ Parquet file sink commits each micro-batch exactly once through its own
 log, so a run killed midway and restarted neither loses nor repeats rows.
 The checkpoint lives inside the bronze table folder (a ``_``-prefixed
 folder that table scans skip), so table and progress move together.
-This is the only way that single files are added to bronze trips: files are
-known by their full paths, and readers see whole committed batches only.
+Files are known by their full paths, and readers see whole committed batches
+only. A table that this stream writes takes rows from it alone; the daily run
+loads files by :mod:`meterlake.sources.deliveries` unless it finds such a table.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -73,6 +75,7 @@ def ingest_trip_files(
             return 0
     except AnalysisException:
         return 0
-    run = start_trip_file_ingest(spark, lake, raw_folder, stamp, max_files_per_trigger=max_files_per_trigger)
-    run.awaitTermination()
-    return sum(progress["numInputRows"] for progress in run.recentProgress)
+    stamp = stamp or RunStamp()
+    start_trip_file_ingest(spark, lake, raw_folder, stamp, max_files_per_trigger=max_files_per_trigger).awaitTermination()
+    # Spark keeps the progress of the last batches only, so the run's rows are counted by its id.
+    return lake.read(*BRONZE_TRIPS).where(F.col("batch_id") == stamp.batch_id).count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from meterlake import __main__ as cli
+from meterlake.sources.lake import Lake
 from tests.conftest import data_dir
 
 
@@ -25,12 +26,14 @@ def test_daily_and_report_commands(spark, scratch):
     assert cli.main(["daily", "--lake", lake, "--raw", raw, "--zones", zones]) == 0
     assert cli.main(["validate", "--lake", lake, "--out", os.path.join(scratch, "lines")]) == 0
     assert spark.read.option("header", True).csv(os.path.join(scratch, "lines")).count() == 16
+    run = Lake(spark, lake).runs()[0]
+    assert cli.main(["rollback", "--lake", lake]) == 0 and cli.main(["rollback", "--lake", lake, "--run", run]) == 0
     out = os.path.join(scratch, "top")
     assert cli.main(["report", "top_routes_ranked", "--tables", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
     # Pages come from the stored marts alone: the other layers are out of reach here.
-    os.mkdir(os.path.join(scratch, "marts"))
-    os.rename(os.path.join(lake, "gold"), os.path.join(scratch, "marts", "gold"))
+    for layer in ("bronze", "silver", "quarantine"):
+        os.rename(os.path.join(lake, layer), os.path.join(scratch, f"away-{layer}"))
     for page in ("overview_page", "demand_page", "locations_page", "daily_trend"):
-        assert cli.main(["report", page, "--lake", os.path.join(scratch, "marts"), "--out", os.path.join(scratch, page)]) == 0
+        assert cli.main(["report", page, "--lake", lake, "--out", os.path.join(scratch, page)]) == 0
         assert spark.read.parquet(os.path.join(scratch, page)).count() > 0
