@@ -133,7 +133,7 @@ def _shingle_sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return docs.join(nodes, "node", "left_semi").mapInPandas(cut, "node long, own array<int>").dropDuplicates(["node"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose shingle sets have at least this Jaccard similarity."""
     left = sets.select(F.col("node").alias("a"), F.col("own").alias("own_a"))
     right = sets.select(F.col("node").alias("b"), F.col("own").alias("own_b"))
@@ -166,7 +166,7 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
 
 
-def _across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def links_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Links between members of one large bucket that have different roots so far.
 
     Members outside the bucket's largest class are compared with all members. Both
@@ -224,11 +224,11 @@ def near_duplicate_roots(docs: DataFrame, similarity: float = 0.8, size: int = 5
     pairs = pairs.union(led).where(F.least("n", "n_b") >= F.greatest("n", "n_b") * similarity)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     sets = materialize(_shingle_sets(texts, shared.select("node").distinct(), size))
-    links = materialize(_similar(pairs, sets, similarity))
+    links = materialize(similar_pairs(pairs, sets, similarity))
     roots = components(links)
     if large.isEmpty():
         return roots
-    more = materialize(_across(large.select("bucket", "node"), roots, sets, similarity))
+    more = materialize(links_across(large.select("bucket", "node"), roots, sets, similarity))
     return roots if more.isEmpty() else components(links.union(more))
 
 

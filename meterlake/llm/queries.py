@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterlake.llm import decontaminate, fingerprints, language, line_dedup, mixing, near_dups, secrets, token_counts, token_store, web_archive
+from meterlake.llm import decontaminate, fingerprints, language, line_dedup, mixing, near_dups, ngram_join, ranked_search, secrets, token_counts, token_store, web_archive, whitening
 from meterlake.session import run_dir
 
 
@@ -70,3 +70,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Web pages written to archive packages in the shared folder and read back."""
     path = run_dir(spark, "packages")
     return web_archive.read_packages(web_archive.write_packages(_table(spark, folder, "pages"), path), path)
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share most of their runs of four words, directly or over others."""
+    return ngram_join.ngram_components(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the main directions of all, each with variance one."""
+    return whitening.whitened_vectors(_table(spark, folder, "embeddings"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by their words."""
+    return ranked_search.ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
