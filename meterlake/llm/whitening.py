@@ -85,8 +85,8 @@ def top_components(matrix: np.ndarray, most: int, least: float = 1e-12) -> tuple
         low, high, inner, outer = todo.pop()
         if inner == outer:
             continue
-        if inner - outer > PER_CONTOUR and high - low > 1e-9 * trace:
-            # Intervals halve on a scale of ratios, as eigenvalues of embeddings fall steeply.
+        if high > 4 * low or inner - outer > PER_CONTOUR and high - low > 1e-9 * trace:
+            # Intervals halve on a scale of ratios: a contour parts eigenvalues well only where they are of its own size.
             middle = float(np.sqrt(low * high))
             at = count_above(matrix, middle)
             todo += [(low, middle, inner, at), (middle, high, at, outer)]
@@ -149,6 +149,8 @@ def whitened_vectors(rows: DataFrame, most: int = 16) -> DataFrame:
     vectors = grid_vectors(rows)
     fit = materialize(vectors.select("x").distinct())
     n = fit.count()
+    # Each task sends on a whole matrix of sums, so no more tasks than the vectors call for.
+    fit = fit.coalesce(1 + n // 20_000)
     sums = _summed(fit, lambda x: x.sum(axis=0)).astype(np.int64)
     mean = sums / max(n, 1)
     size = len(sums)
