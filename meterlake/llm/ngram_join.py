@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh3_64_intdigest
 
-from meterlake.llm.near_dups import components, links_across, similar_pairs, text_node
+from meterlake.llm.near_dups import components, similar_pairs, text_node
 from meterlake.llm.texts import mix
 from meterlake.session import materialize
 
@@ -36,6 +36,10 @@ FIRST_BAND, BAND_GROWTH = 6, 1.5
 MOST_DELETIONS = 40
 #: A signature held by more texts than this is passed on as it is; smaller groups of texts only once a task.
 LONG_GROUP = 10_000
+#: Cells in which the elements of a set are counted; where two sets' counts differ, the sets do.
+SKETCH = 256
+#: Texts of a large group that are compared with as many others at a time.
+TILE = 512
 
 
 def ngram_set(text: str | None, size: int = 4) -> np.ndarray:
@@ -175,28 +179,98 @@ def _groups(signatures: DataFrame) -> DataFrame:
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """node and its n-grams for the texts in ``nodes``."""
+    """node, its n-grams and how many of them fall into each of ``SKETCH`` cells, for the texts in ``nodes``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"node": batch["node"], "own": [ngram_set(t, size).view(np.int64) for t in batch["text"]]})
+            sets = [ngram_set(t, size) for t in batch["text"]]
+            sketches = [np.minimum(np.bincount((s % SKETCH).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8).tobytes() for s in sets]
+            yield pd.DataFrame({"node": batch["node"], "own": [s.view(np.int64) for s in sets], "sketch": sketches})
 
-    return texts.join(nodes, "node", "left_semi").dropDuplicates(["node"]).mapInPandas(cut, "node long, own array<long>")
+    found = texts.join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    return found.mapInPandas(cut, "node long, own array<long>, sketch binary")
+
+
+def _near(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, others: np.ndarray, partition: Partition) -> np.ndarray:
+    """How much less two sets may differ than their sketches do, for each pair; below 0 they can't be similar."""
+    apart = np.stack([np.abs(other - row).sum(axis=1) for row in one])
+    return partition.differences(sizes[:, None] + others) - apart
+
+
+def _candidates(groups: DataFrame, roots: DataFrame | None, sets: DataFrame, partition: Partition, every: bool) -> DataFrame:
+    """Pairs a, b of texts in one group that may be similar and have different roots so far.
+
+    Unless ``every`` pair is asked for, each text names the closest one and the
+    first of its group. Large groups are dealt to cells of two tiles, so a task
+    never holds more than these.
+    """
+    known = groups.withColumn("root", F.col("node")) if roots is None else groups.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.ceil(F.count("*") / TILE).alias("tiles"))
+    members = known.join(mixed.where("low != high"), "bucket").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    members = members.withColumn("to", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+    cell = [F.least("tile", "to").alias("x"), F.greatest("tile", "to").alias("y")]
+    members = members.select("bucket", *cell, "node", "root").join(sets.select("node", F.size("own").alias("n"), "sketch"), "node")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        while True:
+            batch = next(batches, None)
+            table = pa.Table.from_batches([*held, *([batch] if batch is not None else [])]) if held or batch is not None else None
+            if table is None or not table.num_rows:
+                if batch is None:
+                    return
+                continue
+            keys = np.stack([table.column(c).to_numpy() for c in ("bucket", "x", "y")])
+            starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+            ends = np.r_[starts[1:], table.num_rows]
+            if batch is not None:
+                held, starts, ends = table.slice(starts[-1]).to_batches(), starts[:-1], ends[:-1]
+            node, root, n = (table.column(c).to_numpy() for c in ("node", "root", "n"))
+            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+            pairs = []
+            for start, end in zip(starts, ends, strict=True):
+                those, cells = slice(start, end), sketch[start:end].astype(np.int16)
+                for at in range(start, end, 64):
+                    these = slice(at, min(at + 64, end))
+                    room = _near(cells[at - start : at - start + 64], cells, n[these], n[those], partition)
+                    room[root[these][:, None] == root[those]] = -1
+                    if not every:
+                        closest = np.zeros_like(room, bool)
+                        closest[np.arange(len(room)), room.argmax(axis=1)] = closest[:, 0] = True
+                        room[~closest] = -1
+                    one, other = np.nonzero(room >= 0)
+                    pairs.append(np.sort(np.stack([node[these][one], node[those][other]]), axis=0))
+            if pairs:
+                found = np.unique(np.concatenate(pairs, axis=1), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+            if batch is None:
+                return
+
+    dealt = members.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y", "node")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
 def linked_texts(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
-    """node and root for every distinct text with a similar one; texts that links connect share a root."""
+    """node and root for every distinct text with a similar one; texts that links connect share a root.
+
+    Groups of texts with a common signature are joined over their closest
+    members until that adds no link. Only then is every pair looked at that is
+    still apart, so large groups of near copies never give all their pairs.
+    """
+    partition = Partition(percent)
     texts = docs.select(text_node().alias("node"), "text").where("text is not null")
-    groups = materialize(_groups(_signatures(texts, Partition(percent), size)))
+    groups = materialize(_groups(_signatures(texts, partition, size)))
     sets = materialize(_sets(texts, groups.select("node").distinct(), size))
-    leaders = groups.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    led = groups.join(leaders, "bucket")
-    pairs = led.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(similar_pairs(pairs, sets, percent / 100))
-    roots = components(links)
-    # Groups of two are settled. In larger ones, members that their leader didn't bring together are compared.
-    more = materialize(links_across(led.where("size > 2").select("bucket", "node"), roots, sets, percent / 100))
-    return roots if more.isEmpty() else components(links.union(more))
+    links = roots = None
+    done = every = False
+    while not done:
+        pairs = _candidates(groups, roots, sets, partition, every)
+        new = materialize(similar_pairs(pairs, sets, percent / 100))
+        done, every = every, new.isEmpty()
+        if not every:
+            links = new if links is None else links.union(new)
+            roots = materialize(components(links))
+    return docs.sparkSession.createDataFrame([], "node long, root long") if roots is None else roots
 
 
 @F.pandas_udf(LongType())
