@@ -95,7 +95,7 @@ class Partition:
             ends = np.cumsum(held)
             sums = np.r_[np.uint64(0), np.cumsum(mix(elements[order]))]
             sums = sums[ends] - sums[ends - held]
-            names = mix(np.arange(segments, dtype=np.uint64) + np.uint64(top) * STEP)
+            names = mix(np.arange(segments, dtype=np.uint64) + mix(np.array([top])))
             own = mix(sums + names)
             if left_out:
                 found += [own, mix(sums[place] - mix(elements) + names[place])]
@@ -197,6 +197,43 @@ def _near(one: np.ndarray, other: np.ndarray, sizes: np.ndarray, others: np.ndar
     return partition.differences(sizes[:, None] + others) - apart
 
 
+def _compare(batches: Iterator[pa.RecordBatch], partition: Partition, every: bool) -> Iterator[pa.RecordBatch]:
+    """The pairs that :func:`_candidates` looks for, from its members in order of cells."""
+    held: list[pa.RecordBatch] = []
+    while True:
+        batch = next(batches, None)
+        table = pa.Table.from_batches([*held, *([batch] if batch is not None else [])]) if held or batch is not None else None
+        if table is None or not table.num_rows:
+            if batch is None:
+                return
+            continue
+        keys = np.stack([table.column(c).to_numpy() for c in ("bucket", "x", "y")])
+        starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
+        ends = np.r_[starts[1:], table.num_rows]
+        if batch is not None:
+            held, starts, ends = table.slice(starts[-1]).to_batches(), starts[:-1], ends[:-1]
+        node, root, n = (table.column(c).to_numpy() for c in ("node", "root", "n"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
+        pairs = []
+        for start, end in zip(starts, ends, strict=True):
+            those, cells = slice(start, end), sketch[start:end].astype(np.int16)
+            for at in range(start, end, 64):
+                these = slice(at, min(at + 64, end))
+                room = _near(cells[at - start : at - start + 64], cells, n[these], n[those], partition)
+                room[root[these][:, None] == root[those]] = -1
+                if not every:
+                    closest = np.zeros_like(room, bool)
+                    closest[np.arange(len(room)), room.argmax(axis=1)] = closest[:, 0] = True
+                    room[~closest] = -1
+                one, other = np.nonzero(room >= 0)
+                pairs.append(np.sort(np.stack([node[these][one], node[those][other]]), axis=0))
+        if pairs:
+            found = np.unique(np.concatenate(pairs, axis=1), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+        if batch is None:
+            return
+
+
 def _candidates(groups: DataFrame, roots: DataFrame | None, sets: DataFrame, partition: Partition, every: bool) -> DataFrame:
     """Pairs a, b of texts in one group that may be similar and have different roots so far.
 
@@ -211,43 +248,8 @@ def _candidates(groups: DataFrame, roots: DataFrame | None, sets: DataFrame, par
     cell = [F.least("tile", "to").alias("x"), F.greatest("tile", "to").alias("y")]
     members = members.select("bucket", *cell, "node", "root").join(sets.select("node", F.size("own").alias("n"), "sketch"), "node")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        while True:
-            batch = next(batches, None)
-            table = pa.Table.from_batches([*held, *([batch] if batch is not None else [])]) if held or batch is not None else None
-            if table is None or not table.num_rows:
-                if batch is None:
-                    return
-                continue
-            keys = np.stack([table.column(c).to_numpy() for c in ("bucket", "x", "y")])
-            starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
-            ends = np.r_[starts[1:], table.num_rows]
-            if batch is not None:
-                held, starts, ends = table.slice(starts[-1]).to_batches(), starts[:-1], ends[:-1]
-            node, root, n = (table.column(c).to_numpy() for c in ("node", "root", "n"))
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(-1, SKETCH)
-            pairs = []
-            for start, end in zip(starts, ends, strict=True):
-                those, cells = slice(start, end), sketch[start:end].astype(np.int16)
-                for at in range(start, end, 64):
-                    these = slice(at, min(at + 64, end))
-                    room = _near(cells[at - start : at - start + 64], cells, n[these], n[those], partition)
-                    room[root[these][:, None] == root[those]] = -1
-                    if not every:
-                        closest = np.zeros_like(room, bool)
-                        closest[np.arange(len(room)), room.argmax(axis=1)] = closest[:, 0] = True
-                        room[~closest] = -1
-                    one, other = np.nonzero(room >= 0)
-                    pairs.append(np.sort(np.stack([node[these][one], node[those][other]]), axis=0))
-            if pairs:
-                found = np.unique(np.concatenate(pairs, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
-            if batch is None:
-                return
-
     dealt = members.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y", "node")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
+    return dealt.mapInArrow(lambda batches: _compare(batches, partition, every), "a long, b long").distinct()
 
 
 def linked_texts(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
