@@ -209,6 +209,7 @@ def daily_layers(
     strict: bool = False,
     instance: str | None = None,
     stamp: RunStamp | None = None,
+    rules: Sequence[quality.Rule] = quality.TRIP_RULES,
 ) -> list[tuple[str, str]]:
     """Run bronze, silver, gold in order, stopping at the first failed stage.
 
@@ -222,7 +223,7 @@ def daily_layers(
     stamp = stamp or RunStamp()
     steps: list[Callable[[], StageReport]] = [
         lambda: bronze_stage(spark, lake, raw_folder, zone_csv, stamp=stamp, incremental=True, instance=instance),
-        lambda: silver_stage(spark, lake, mode="overwrite", strict=strict, instance=instance),
+        lambda: silver_stage(spark, lake, mode="overwrite", strict=strict, rules=rules, instance=instance),
         lambda: gold_stage(spark, lake, target, instance=instance),
     ]
     statuses: list[tuple[str, str]] = []

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators import enrich, marts, monitoring, quality, reports
+from meterlake.operators import anomalies, enrich, marts, monitoring, quality, reports
 from meterlake.operators.audit import RunStamp, audit_stamp
 from meterlake.operators.serving import serving_type_cast as _serving_type_cast
 from meterlake.schema import GOLD_BOROUGHS, GOLD_DAILY_REVENUE, GOLD_DQ_SUMMARY, GOLD_HOURLY, GOLD_ROUTES, SILVER_TRIPS
@@ -103,6 +103,11 @@ def trip_quality_split_strict(spark: SparkSession, source_dir: str) -> DataFrame
     return quality.strict_rejects(SourceTables(spark, source_dir).trips())
 
 
+def trip_anomaly_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid trips whose distance, duration or charge is far from the median of their pickup zone."""
+    return anomalies.trip_anomalies(valid_trips(spark, source_dir))
+
+
 def dq_reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected trips per reason, largest first."""
     return quality.reason_breakdown(rejected_trips(spark, source_dir))

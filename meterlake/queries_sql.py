@@ -553,3 +553,19 @@ SELECT MIN(window_end) AS breach_start, MAX(window_end) AS breach_end, COUNT(*)
 FROM runs GROUP BY run
 HAVING epoch_us(MAX(window_end)) - epoch_us(MIN(window_end)) >= 300000000
 """
+
+TRIP_ANOMALY_SCAN_SQL = f"""
+WITH measured AS (
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, DOLocationID,
+    unnest(['trip_distance', 'trip_duration_minutes', 'total_amount']) AS measure,
+    unnest([trip_distance, trip_duration_minutes, total_amount]) AS value
+  FROM (SELECT {RAW_COLUMNS}, {TIME_ATTRIBUTES} FROM taxi_trips WHERE {VERDICT})
+), usual AS (
+  SELECT PULocationID, measure, quantile_cont(value, 0.5) FILTER (WHERE NOT isnan(value)) AS zone_median
+  FROM measured GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT m.*, zone_median, CASE WHEN isnan(value) OR value > 10 * zone_median THEN 'high' WHEN 10 * value < zone_median THEN 'low' END AS direction
+  FROM measured m JOIN usual USING (PULocationID, measure)
+) WHERE direction IS NOT NULL
+"""
