@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.operators import anomalies, enrich, marts, monitoring, quality, reports
+from meterlake.operators import anomalies, demand, enrich, marts, monitoring, quality, reports
 from meterlake.operators.audit import RunStamp, audit_stamp
 from meterlake.operators.serving import serving_type_cast as _serving_type_cast
 from meterlake.schema import GOLD_BOROUGHS, GOLD_DAILY_REVENUE, GOLD_DQ_SUMMARY, GOLD_HOURLY, GOLD_ROUTES, SILVER_TRIPS
@@ -108,6 +108,11 @@ def trip_anomaly_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return anomalies.trip_anomalies(valid_trips(spark, source_dir))
 
 
+def zone_demand_forecast(spark: SparkSession, source_dir: str, start: datetime = datetime(2024, 3, 25)) -> DataFrame:
+    """Next week's pickups per zone and hour, beside those that took place."""
+    return demand.zone_demand_forecast(valid_trips(spark, source_dir), start)
+
+
 def dq_reason_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected trips per reason, largest first."""
     return quality.reason_breakdown(rejected_trips(spark, source_dir))
