@@ -20,9 +20,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from xxhash import xxh3_64_intdigest
 
 from meterlake.llm.near_dups import components, similar_pairs, text_node
@@ -55,8 +55,11 @@ def ngram_set(text: str | None, size: int = 4) -> np.ndarray:
     size = min(size, len(words))
     total = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
-        total = mix(total * STEP + each[k : k + len(total)])
-    return np.unique(total)
+        total *= STEP
+        total += each[k : k + len(total)]
+        total ^= total >> np.uint64(32)
+    total = np.sort(mix(total))
+    return total[np.r_[True, total[1:] != total[:-1]]]
 
 
 class Partition:
@@ -107,32 +110,46 @@ class Partition:
 
 
 def _signatures(texts: DataFrame, partition: Partition, size: int) -> DataFrame:
-    """signature and node of every text; a task passes over texts that it has just signed."""
+    """signature and node of every text, n -1, and one row with its number of n-grams as n.
+
+    A task passes over texts that it has just signed.
+    """
+
+    def rows(nodes: list[int], found: list[np.ndarray], sizes: list[int]) -> pa.RecordBatch:
+        own = np.array(nodes, np.int64)
+        signed = np.repeat(own, list(map(len, found)))
+        columns = [np.concatenate([*found, own]), np.r_[signed, own], np.r_[np.full(len(signed), -1, np.int32), np.array(sizes, np.int32)]]
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["signature", "node", "n"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            nodes, found, held = [], [], 0
+            nodes, found, sizes, held = [], [], [], 0
             for node, text in zip(batch.column("node").to_pylist(), batch.column("text"), strict=True):
                 if node in seen:
                     continue
                 seen.add(node)
-                found.append(partition.sign(ngram_set(text.as_py(), size)))
-                nodes.append(np.full(len(found[-1]), node, np.int64))
+                ngrams = ngram_set(text.as_py(), size)
+                nodes.append(node)
+                sizes.append(len(ngrams))
+                found.append(partition.sign(ngrams))
                 held += len(found[-1])
                 if held > 500_000:
-                    yield pa.RecordBatch.from_arrays([np.concatenate(found), np.concatenate(nodes)], ["signature", "node"])
-                    nodes, found, held = [], [], 0
-            if held:
-                yield pa.RecordBatch.from_arrays([np.concatenate(found), np.concatenate(nodes)], ["signature", "node"])
+                    yield rows(nodes, found, sizes)
+                    nodes, found, sizes, held = [], [], [], 0
+            if nodes:
+                yield rows(nodes, found, sizes)
             if len(seen) > 1_000_000:
                 seen.clear()
 
-    return texts.mapInArrow(sign, "signature long, node long")
+    return texts.mapInArrow(sign, "signature long, node long, n int")
 
 
 def _groups(signatures: DataFrame) -> DataFrame:
-    """bucket and node for texts with a common signature; equal groups of texts appear once a task."""
+    """bucket and node for texts with a common signature, n -1; equal groups of texts appear once a task.
+
+    The rows with each text's number of n-grams are passed on as they are.
+    """
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -141,6 +158,9 @@ def _groups(signatures: DataFrame) -> DataFrame:
         while True:
             batch = next(batches, None)
             if batch is not None:
+                signed = pc.less(batch.column("n"), 0)
+                yield batch.filter(pc.invert(signed)).rename_columns(["bucket", "node", "n"])
+                batch = batch.filter(signed)
                 keys = np.r_[keys, batch.column("signature").to_numpy()]
                 nodes = np.r_[nodes, batch.column("node").to_numpy()]
             if not len(keys):
@@ -168,14 +188,15 @@ def _groups(signatures: DataFrame) -> DataFrame:
                     seen.clear()
                 rows = np.repeat(new, sizes)
                 if rows.any():
-                    yield pa.RecordBatch.from_arrays([np.repeat(named, sizes)[rows].view(np.int64), nodes[:end][rows]], ["bucket", "node"])
+                    columns = [np.repeat(named, sizes)[rows].view(np.int64), nodes[:end][rows], np.full(int(rows.sum()), -1, np.int32)]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["bucket", "node", "n"])
                 long_key = keys[end - 1] if end == len(keys) and streamed[-1] else None
             if batch is None:
                 return
             keys, nodes = keys[end:], nodes[end:]
 
     dealt = signatures.repartition("signature").sortWithinPartitions("signature", "node")
-    return dealt.mapInArrow(group, "bucket long, node long").distinct()
+    return dealt.mapInArrow(group, "bucket long, node long, n int").distinct()
 
 
 def _sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -253,7 +274,7 @@ def _candidates(groups: DataFrame, roots: DataFrame | None, sets: DataFrame, par
 
 
 def linked_texts(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
-    """node and root for every distinct text with a similar one; texts that links connect share a root.
+    """node, root and n (its number of n-grams) for every distinct text; texts that links connect share a root.
 
     Groups of texts with a common signature are joined over their closest
     members until that adds no link. Only then is every pair looked at that is
@@ -261,7 +282,8 @@ def linked_texts(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame
     """
     partition = Partition(percent)
     texts = docs.select(text_node().alias("node"), "text").where("text is not null")
-    groups = materialize(_groups(_signatures(texts, partition, size)))
+    found = materialize(_groups(_signatures(texts, partition, size)))
+    own, groups = found.where("n >= 0").select("node", "n"), found.where("n < 0").drop("n")
     sets = materialize(_sets(texts, groups.select("node").distinct(), size))
     links = roots = None
     done = every = False
@@ -272,12 +294,9 @@ def linked_texts(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame
         if not every:
             links = new if links is None else links.union(new)
             roots = materialize(components(links))
-    return docs.sparkSession.createDataFrame([], "node long, root long") if roots is None else roots
-
-
-@F.pandas_udf(LongType())
-def _set_size(texts: pd.Series, size: pd.Series) -> pd.Series:
-    return pd.Series([len(ngram_set(text, n)) for text, n in zip(texts, size, strict=True)], dtype="int64")
+    if roots is None:
+        return own.select("node", F.col("node").alias("root"), "n")
+    return own.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "n")
 
 
 def ngram_components(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame:
@@ -290,8 +309,8 @@ def ngram_components(docs: DataFrame, percent: int = 85, size: int = 4) -> DataF
     id keep their row; where no member has one, component_id is null.
     """
     roots = linked_texts(docs, percent, size)
-    own = docs.select("doc_id", text_node().alias("node"), _set_size("text", F.lit(size)).alias("n_shingles"))
-    own = own.join(roots, "node", "left").select("doc_id", "n_shingles", F.coalesce("root", "node").alias("root"))
+    own = docs.select("doc_id", text_node().alias("node")).join(roots, "node", "left")
+    own = own.select("doc_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_shingles"), F.coalesce("root", "node").alias("root"))
     smallest = own.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return own.join(smallest, "root", "left").select("doc_id", "n_shingles", component.alias("component_id"))
