@@ -38,6 +38,8 @@ MOST_DELETIONS = 40
 LONG_GROUP = 10_000
 #: Cells in which the elements of a set are counted; where two sets' counts differ, the sets do.
 SKETCH = 256
+#: Up to this many ids of texts (16 MB) are sent to every task to pick texts by; beyond it, texts are shuffled to their ids.
+MOST_SENT = 2_000_000
 #: Texts of a large group that are compared with as many others at a time.
 TILE = 512
 
@@ -284,7 +286,8 @@ def linked_texts(docs: DataFrame, percent: int = 85, size: int = 4) -> DataFrame
     texts = docs.select(text_node().alias("node"), "text").where("text is not null")
     found = materialize(_groups(_signatures(texts, partition, size)))
     own, groups = found.where("n >= 0").select("node", "n"), found.where("n < 0").drop("n")
-    sets = materialize(_sets(texts, groups.select("node").distinct(), size))
+    nodes = groups.select("node").distinct()
+    sets = materialize(_sets(texts, F.broadcast(nodes) if nodes.count() <= MOST_SENT else nodes, size))
     links = roots = None
     done = every = False
     while not done:

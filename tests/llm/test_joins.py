@@ -61,6 +61,7 @@ def brute_components(texts):
 def test_components_equal_brute_force(spark, monkeypatch, long_group):
     monkeypatch.setattr(ngram_join, "LONG_GROUP", long_group)
     monkeypatch.setattr(ngram_join, "TILE", min(long_group, 512))
+    monkeypatch.setattr(ngram_join, "MOST_SENT", long_group)
     texts = related_texts()
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.ngram_components(frame(spark, texts)).collect()}
     assert got == brute_components(texts)
