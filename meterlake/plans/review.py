@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from meterlake.operators import quality
 from meterlake.operators.audit import audit_stamp
@@ -20,16 +21,26 @@ from meterlake.sources.lake import Lake
 # --- reconciliation -----------------------------------------------------------
 
 
+def _digest(columns: Sequence[str]) -> list[Column]:
+    """128 bits that stand for a row's values, nulls told apart by their column."""
+    values = [v for c in columns for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return [F.xxhash64(F.lit(half), *values).alias(f"__digest_{half}") for half in (1, 2)]
+
+
 def row_differences(expected: DataFrame, stored: DataFrame, by: str, ignored: Sequence[str] = ()) -> DataFrame:
     """Per value of ``by``: expected_rows, stored_rows, missing_rows and surplus_rows, compared copy by copy.
 
     Equal rows are counted on both sides before they meet, so a row that occurs a
     million times costs no more than another. Null equals null, NaN equals NaN
-    and 0.0 equals -0.0, as in any grouping.
+    and 0.0 equals -0.0, as in any grouping. Of plain columns only a digest of
+    128 bits travels: among a billion different rows two share one with a chance
+    below 1e-20. Nested columns travel whole.
     """
-    columns = [c for c in expected.columns if c not in ignored]
-    sides = [df.select(*columns, F.lit(e).alias("__expected"), F.lit(1 - e).alias("__stored")) for df, e in ((expected, 1), (stored, 0))]
-    counts = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("__expected").alias("__e"), F.sum("__stored").alias("__s"))
+    nested = [f.name for f in expected.schema.fields if isinstance(f.dataType, (ArrayType, MapType, StructType)) and f.name not in ignored]
+    plain = [c for c in expected.columns if c not in {by, *ignored, *nested}]
+    keys = [by, *nested, "__digest_1", "__digest_2"]
+    sides = [df.select(by, *nested, *_digest(plain), F.lit(e).alias("__expected"), F.lit(1 - e).alias("__stored")) for df, e in ((expected, 1), (stored, 0))]
+    counts = sides[0].unionByName(sides[1]).groupBy(*keys).agg(F.sum("__expected").alias("__e"), F.sum("__stored").alias("__s"))
     gap = F.col("__e") - F.col("__s")
     return counts.groupBy(by).agg(
         F.sum("__e").alias("expected_rows"),
@@ -41,7 +52,7 @@ def row_differences(expected: DataFrame, stored: DataFrame, by: str, ignored: Se
 
 def layer_reconciliation(spark: SparkSession, lake: Lake, raw_folder: str, rules: Sequence[quality.Rule] = quality.TRIP_RULES) -> DataFrame:
     """What each raw file calls for in bronze, silver and quarantine against what is stored, zeros included."""
-    raw = audit_stamp(scan_trip_files(spark, raw_folder))
+    raw = audit_stamp(scan_trip_files(spark, raw_folder, below=True))
     zones = lake.read(*BRONZE_ZONES).select(*ZONE_COLUMNS)
     layers = {
         "bronze": (raw, lake.read(*BRONZE_TRIPS)),

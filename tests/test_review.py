@@ -13,7 +13,7 @@ from meterlake.schema import BRONZE_TRIPS, GOLD_ROUTES, QUARANTINE_TRIPS, SILVER
 from meterlake.sources.lake import Lake
 from tests.conftest import data_dir
 from tests.frames import assert_same_rows, duck, spark_rows
-from tests.rows import trip, trips
+from tests.rows import plan_text, trip, trips
 
 
 def test_rows_compare_copy_by_copy(spark):
@@ -25,6 +25,15 @@ def test_rows_compare_copy_by_copy(spark):
     assert got == {("a", 5, 3, 2, 0), ("b", 0, 2, 0, 2), (None, 1, 0, 1, 0)}
 
 
+def test_compared_rows_travel_as_digests(spark):
+    names = "f string, v string, w string"
+    expected, stored = spark.createDataFrame([("a", None, "x")], names), spark.createDataFrame([("a", "x", None)], names)
+    found = review.row_differences(expected, stored, "f")
+    assert [tuple(r) for r in found.collect()] == [("a", 1, 1, 1, 1)]
+    sent = [line for line in plan_text(found, "simple").splitlines() if "keys=[f#" in line]
+    assert sent and not any("v#" in line or "w#" in line for line in sent)
+
+
 def test_changed_rules_leave_what_a_clean_run_leaves(spark, scratch):
     raw, zones = os.path.join(scratch, "raw"), os.path.join(scratch, "zones.csv")
     trips(spark, trip(), trip(passenger_count=0), trip(passenger_count=None), trip(fare_amount=-1.0), trip(trip_distance=90.0)).write.parquet(raw)
