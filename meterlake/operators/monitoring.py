@@ -339,7 +339,7 @@ def _sliding_quantiles(requests: DataFrame, size_s: int, slide_s: int, labels: S
     bounds = ["window_start", "window_end"]
 
     def widen(counts: DataFrame) -> DataFrame:
-        return with_window(counts, size_s, slide_s, "slice").select(*_window_bounds(), *labels, "range", "c")
+        return with_window(counts, size_s, slide_s, "slice").select(*_window_bounds(), *labels, "range", "c", "held")
 
     def narrow(windows: DataFrame) -> DataFrame:
         return windows.withColumn("slice", F.explode(F.sequence("window_start", F.col("window_end") - width, width)))

@@ -43,6 +43,16 @@ def _same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     return reduce(operator.and_, [left[c].eqNullSafe(right[c]) for c in columns])
 
 
+def _cell_bit(own: Sequence[str]) -> Column:
+    """One of 64 bits for the cell named by its ``own`` columns; cells may share a bit."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(F.lit(0), *own), F.lit(64)).cast("int"))
+
+
+def _holding(places: DataFrame, bit: Column) -> DataFrame:
+    """The places whose cell may have values in the range; the others surely have none."""
+    return places.where(F.col("held").bitwiseAND(bit) != 0)
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -57,21 +67,25 @@ def exact_quantiles(
     Null values are skipped; NaN sorts above every number. Where groups overlap, as
     sliding windows do, rows carry the keys of disjoint ``cells``; ``widen`` gives
     counts per cell the keys of all groups that hold it, and ``narrow`` gives groups
-    the keys of their cells. Values are then kept once, whatever the overlap.
+    the keys of their cells. Values are then kept once, whatever the overlap. Each
+    range of a group remembers in the 64 bits of ``held`` which cells have values
+    in it, so that it is not sent to the others.
     """
     cells = list(cells or keys)
+    bit = _cell_bit([c for c in cells if c not in keys])
     values = df.select(*cells, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
     values = materialize(values.groupBy(*cells, "v").agg(F.count(F.lit(1)).alias("c")).withColumn("range", value_range(F.col("v"))))
 
     group = Window.partitionBy(*keys)
     upto = group.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranges = widen(values.groupBy(*cells, "range").agg(F.sum("c").alias("c"))).groupBy(*keys, "range").agg(F.sum("c").alias("c"))
+    counts = values.groupBy(*cells, "range").agg(F.sum("c").alias("c")).withColumn("held", bit)
+    ranges = widen(counts).groupBy(*keys, "range").agg(F.sum("c").alias("c"), F.bit_or("held").alias("held"))
     ranges = ranges.withColumns({"n": F.sum("c").over(group), "through": F.sum("c").over(upto)})
     ranks = F.array_distinct(F.array(*[r for _, low, high in _ranks(F.col("n"), quantiles) for r in (low, high)]))
     inside = F.filter(ranks, lambda r: (r > F.col("through") - F.col("c")) & (r <= F.col("through")))
-    wanted = ranges.select(*keys, "range", "n", (F.col("through") - F.col("c")).alias("below"), inside.alias("ranks")).where(F.size("ranks") > 0)
+    wanted = ranges.select(*keys, "range", "held", "n", (F.col("through") - F.col("c")).alias("below"), inside.alias("ranks")).where(F.size("ranks") > 0)
 
-    places = narrow(wanted)
+    places = _holding(narrow(wanted), bit)
     near = places.join(values, _same(places, values, [*cells, "range"])).select(*[places[c] for c in keys], places["range"], "n", "below", "ranks", "v", "c")
     near = near.groupBy(*keys, "range", "n", "below", "ranks", "v").agg(F.sum("c").alias("c"))
     order = Window.partitionBy(*keys, "range").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from meterlake.operators import quantiles
 from meterlake.operators.quantiles import exact_quantiles
 
 QS = (0.0, 0.25, 0.5, 0.95, 1.0)
@@ -66,3 +67,13 @@ def test_a_hot_group_of_equal_values_is_counted_not_gathered(spark):
 def test_null_keys_are_a_group(spark):
     df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
     assert {r.g: list(r.q) for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()} == {None: [2.0], "a": [5.0]}
+
+
+def test_ranges_go_only_to_cells_that_may_hold_them(spark):
+    """Of the 20 cells of a window with one value, those without it are mostly left out, never the one with it."""
+    bit = quantiles._cell_bit(["cell"])
+    held = spark.range(100).selectExpr("id AS g", "id * 20 + id % 20 AS cell").withColumn("held", bit).drop("cell")
+    places = held.selectExpr("g", "held", "explode(sequence(g * 20, g * 20 + 19)) AS cell")
+    kept = {(r.g, r.cell) for r in quantiles._holding(places, bit).collect()}
+    assert kept >= {(g, g * 20 + g % 20) for g in range(100)}
+    assert len(kept) < 200
