@@ -153,3 +153,15 @@ def test_marts_from_one_rollup_equal_the_direct_marts(spark):
     ]
     for got, want in pairs:
         assert_same_rows(spark_rows(got), spark_rows(want), rel=1e-12)
+
+
+def test_rollup_does_not_grow_with_the_trips(spark):
+    """480 trips that differ in day, hour and route make 10 zone-days, 24 hours and 4 routes."""
+    silver = spark.range(480).selectExpr(
+        "date_add(DATE'2024-01-01', int(id % 5)) AS pickup_date", "int(id / 5) % 24 AS pickup_hour", "'North' AS pickup_borough",
+        "concat('from ', int(id / 120) % 2) AS pickup_zone", "concat('to ', int(id / 240)) AS dropoff_zone",
+        "1.0D AS total_amount", "1 AS passenger_count", "1.0D AS fare_amount", "1.0D AS trip_distance", "1.0D AS trip_duration_minutes",
+    )
+    rollup = marts.trip_rollup(silver)
+    assert rollup.count() == 10 + 24 + 4
+    assert marts.valid_daily_from_rollup(rollup).agg({"valid_records": "sum"}).first()[0] == 480
