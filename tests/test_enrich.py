@@ -66,6 +66,14 @@ def test_calendar_attributes(spark, pickup, day, hour, name, num):
     assert (out.pickup_date, out.pickup_hour, out.day_of_week, out.day_of_week_num) == (day, hour, name, num)
 
 
+def test_weekday_names_are_looked_up_not_formatted(spark):
+    week = [trip(tpep_pickup_datetime=datetime(2024, 1, day, 12)) for day in range(14, 21)]
+    out = enrich.trip_time_attributes(trips(spark, *week, trip(tpep_pickup_datetime=None)))
+    names = {r.day_of_week_num: r.day_of_week for r in out.collect()}
+    assert names == {1: "Sunday", 2: "Monday", 3: "Tuesday", 4: "Wednesday", 5: "Thursday", 6: "Friday", 7: "Saturday", None: None}
+    assert "date_format" not in plan_text(out)
+
+
 def test_canonical_rename(spark):
     out = enrich.canonical_rename(trips(spark, trip()))
     for old, new in TRIP_RENAMES.items():
